@@ -24,38 +24,60 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
+def _key(v):
     if v is None:
-        return None
+        return (0, "")
     if isinstance(v, float):
         if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return v
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+            return (2, "nan")
+        return (1, f"{v:.6e}")
     if isinstance(v, Decimal):
-        return Decimal(v).normalize()
-    if isinstance(v, bytearray):
-        return bytes(v)
-    return v
+        return (1, str(v.normalize()))
+    if isinstance(v, (bytes, bytearray)):
+        return (1, bytes(v).hex())
+    return (1, str(v))
 
 
-def rows_of(records, columns, digits=10):
-    return sorted(
-        (tuple(_norm(r[c], digits) for c in columns) for r in records),
-        key=lambda t: tuple((x is None, str(x)) for x in t),
-    )
+def _same(a, b, rel):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, Decimal) or isinstance(b, Decimal):
+        return Decimal(str(a)) == Decimal(str(b))
+    if isinstance(a, (bytes, bytearray)) or isinstance(b, (bytes, bytearray)):
+        return bytes(a) == bytes(b)
+    return a == b
 
 
-def assert_same(spark_df, con, sql, digits=10):
+def _sorted(rows, float_cols):
+    def k(r):
+        exact = tuple(_key(v) for i, v in enumerate(r) if i not in float_cols)
+        approx = tuple(_key(v) for i, v in enumerate(r) if i in float_cols)
+        return exact + approx
+    return sorted(rows, key=k)
+
+
+def assert_rows_equal(got, want, columns, rel=1e-9):
+    float_cols = {
+        i for i in range(len(columns))
+        if any(isinstance(r[i], float) for r in got) or any(isinstance(r[i], float) for r in want)
+    }
+    assert len(got) == len(want), f"row counts differ: got {len(got)} vs want {len(want)}"
+    for g, w in zip(_sorted(got, float_cols), _sorted(want, float_cols)):
+        assert all(_same(a, b, rel) for a, b in zip(g, w)), f"row differs: got {g} vs want {w}"
+
+
+def assert_same(spark_df, con, sql, rel=1e-9):
     columns = spark_df.columns
-    got = rows_of([r.asDict() for r in spark_df.collect()], columns, digits)
-    rel = con.execute(sql)
-    names = [d[0] for d in rel.description]
+    got = [tuple(r) for r in spark_df.collect()]
+    rel_ = con.execute(sql)
+    names = [d[0] for d in rel_.description]
     assert names == columns, f"columns differ: {names} vs {columns}"
-    want = rows_of([dict(zip(names, r)) for r in rel.fetchall()], columns, digits)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"row differs: spark {g} vs duckdb {w}"
+    want = [tuple(r) for r in rel_.fetchall()]
+    assert_rows_equal(got, want, columns, rel)
