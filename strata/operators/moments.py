@@ -15,10 +15,18 @@ rounded to an integer and ``r = S - q n``::
 The right-hand integers are small next to ``SS``, so the final double division loses no
 precision, even for values near 10^9 with a spread of 2 where ``SS/n - mean^2`` in doubles
 would give 0.
+
+Speed: decimal accumulators cost a big-number addition per row. ``partial_moments`` first
+accumulates in 64-bit integers with ``try_sum``/``try_multiply``, which yield NULL instead of
+wrapping or failing on overflow, whatever the session's ANSI setting. Only groups whose sums
+overflowed are aggregated again with the decimal accumulators, so the result is exact either
+way and the common case runs at the speed of a plain long aggregate.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +48,42 @@ def moment_aggs(value: str | Column) -> list[Column]:
     ]
 
 
+def partial_moments(df: DataFrame, value: str, keys: list[str], fast: bool = True) -> DataFrame:
+    """Partial state ``keys + (n, total_sum, total_sum_sq, minimum, maximum)`` per group.
+
+    With ``fast`` the groups are aggregated with overflow-checked 64-bit sums first; the
+    small per-group result is checkpointed, and groups that overflowed are recomputed with
+    decimal accumulators from the rows of those groups only.
+    """
+    if not fast:
+        return df.groupBy(*keys).agg(*moment_aggs(value))
+    v = F.col(value).cast("long")
+    sq = F.try_multiply(v, v)
+    quick = df.groupBy(*keys).agg(
+        F.count(v).alias("n"),
+        F.try_sum(v).alias("_s"),
+        F.try_sum(sq).alias("_ss"),
+        F.count_if(v.isNotNull() & sq.isNull()).alias("_bad"),
+        F.min(value).alias("minimum"),
+        F.max(value).alias("maximum"),
+    ).checkpoint(eager=True)
+    overflow = (F.col("n") > 0) & (F.col("_s").isNull() | F.col("_ss").isNull() | (F.col("_bad") > 0))
+    good = quick.where(~overflow).select(
+        *keys, "n", F.col("_s").cast(BIG).alias("total_sum"), F.col("_ss").cast(BIG).alias("total_sum_sq"),
+        "minimum", "maximum",
+    )
+    redo_keys = quick.where(overflow).select(*keys)
+    if redo_keys.isEmpty():
+        return good
+    if keys:
+        r = redo_keys.alias("_r")
+        cond = reduce(lambda a, b: a & b, [F.col(f"_d.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
+        rows = df.alias("_d").join(r, cond, "left_semi")
+    else:
+        rows = df
+    return good.unionByName(rows.groupBy(*keys).agg(*moment_aggs(value)))
+
+
 def merge_aggs() -> list[Column]:
     """Aggregate expressions that merge partial states (any grouping, any order)."""
     return [
@@ -76,11 +120,10 @@ def finish(partials: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def exact_stats(df: DataFrame, value: str | Column, keys: list[str] | None = None) -> DataFrame:
+def exact_stats(df: DataFrame, value: str, keys: list[str] | None = None, fast: bool = True) -> DataFrame:
     """Exact statistics of a whole-number column, per group of ``keys`` (or overall)."""
     keys = keys or []
-    partial = df.groupBy(*keys).agg(*moment_aggs(value))
-    return finish(partial, keys)
+    return finish(partial_moments(df, value, keys, fast), keys)
 
 
 def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:

@@ -5,8 +5,11 @@ The same stateless steps serve the streaming job (see ``strata.streaming.game_st
 so a batch run over the messages gives exactly the stream's detail rows.
 
 A message is one ``(topic, partition, offset)``; a row repeated exactly (a re-delivered
-landing file) is the same message and is kept once. Since copies are identical, the
-de-duplication runs after the filters, where fewer and narrower rows are shuffled.
+landing file) is the same message and is kept once. Since copies are identical in every
+column, de-duplication is a ``distinct()`` over the columns still needed: it plans as a
+hash aggregate (``dropDuplicates`` on the ids would keep a binary or text payload with
+``first()``, which forces a sort-based aggregate), and on the detail path it runs after the
+filters, where fewer rows are shuffled.
 """
 
 from __future__ import annotations
@@ -95,7 +98,8 @@ def enrich(messages: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message once, as its 20 text fields with ``kafka_offset`` and ``kafka_partition``."""
-    return decode_envelope(messages.dropDuplicates(MESSAGE_ID)).drop("topic")
+    unique = messages.select("value", *MESSAGE_ID).distinct()
+    return decode_envelope(unique).drop("topic")
 
 
 def typed_game_fields(messages: DataFrame) -> DataFrame:
@@ -124,8 +128,7 @@ def risk_tiers(messages: DataFrame) -> DataFrame:
 
 def detail_rows(messages: DataFrame) -> DataFrame:
     """The detail table computed as one batch: the stream job's rows, however it was batched."""
-    rows = enrich(messages).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
-    return rows.select(*DETAIL_COLUMNS)
+    return enrich(messages).distinct().select(*DETAIL_COLUMNS)
 
 
 # ---- reports over the detail and aggregate tables ------------------------------------------

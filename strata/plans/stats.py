@@ -17,7 +17,7 @@ from strata.operators.moments import (
     finish,
     merge_aggs,
     merge_partials,
-    moment_aggs,
+    partial_moments,
     reconcile,
 )
 from strata.operators.ordinal import ordinal_within
@@ -56,7 +56,7 @@ def chunk_moments(values: DataFrame, workers: int = 4) -> DataFrame:
     into chunks of ``ceil(n / workers)`` rows (so there may be fewer than ``workers`` chunks)."""
     w = _check_workers(workers)
     chunked = _ranked(values).withColumn("chunk_index", _chunk_of(w))
-    return chunked.groupBy("series_id", "chunk_index").agg(*moment_aggs("value")).select(
+    return partial_moments(chunked, "value", ["series_id", "chunk_index"]).select(
         "series_id", "chunk_index", *PARTIAL_COLUMNS
     )
 
@@ -84,7 +84,7 @@ def stats_parallel_check(values: DataFrame, worker_counts: list[int] | None = No
     ranked = _ranked(values)
     kcols = [f"_k{w}" for w in counts]
     atoms = ranked.select("series_id", "value", *[_chunk_of(w).alias(k) for w, k in zip(counts, kcols)])
-    atoms = atoms.groupBy("series_id", *kcols).agg(*moment_aggs("value"))
+    atoms = partial_moments(atoms, "value", ["series_id", *kcols])
     per_worker = atoms.select(
         "series_id",
         *PARTIAL_COLUMNS,

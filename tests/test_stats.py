@@ -100,3 +100,17 @@ def test_seeded_series_is_reproducible_and_uniform(spark):
     assert all(abs(r["count"] / 1_000_000 - 0.05) < 0.002 for r in hist)
     agg = a.agg(F.min("value"), F.max("value"), F.countDistinct("seed", "pos")).collect()[0]
     assert agg[0] >= -100000 and agg[1] < 100000 and agg[2] == 1_001_000
+
+
+def test_fast_and_decimal_paths_agree_with_overflowing_groups(spark):
+    # Group 1 overflows 64-bit squares, group 2 overflows the 64-bit sum, group 3 fits.
+    rows = [(1, 3_000_000_000 + i) for i in range(5)] + [(2, 2**62), (2, 2**62), (2, 2**62)] + \
+        [(3, i - 50) for i in range(100)] + [(4, None)]
+    df = spark.createDataFrame(rows, "g long, value long")
+    fast = {r.g: r for r in exact_stats(df, "value", ["g"]).collect()}
+    slow = {r.g: r for r in exact_stats(df, "value", ["g"], fast=False).collect()}
+    assert fast.keys() == slow.keys() == {1, 2, 3, 4}
+    for g in fast:
+        assert fast[g] == slow[g]
+    assert int(fast[2].total_sum) == 3 * 2**62
+    assert fast[4].n == 0 and fast[4].total_sum is None
