@@ -217,3 +217,14 @@ def run_stream_batch_equivalence(spark: SparkSession, root: str) -> DataFrame:
 
 def run_replay_ticks(spark: SparkSession, root: str) -> DataFrame:
     return replay_ticks(read_table(spark, root, "game_catalog"))
+
+
+# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+REPLAY_TICKS_SQL = """
+WITH r AS (SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS s, count(*) OVER () AS n FROM game_catalog),
+     g AS (SELECT line_no, c.cycle * n + s AS g FROM r, (SELECT unnest([0, 1, 2]) AS cycle) c)
+SELECT CAST(g // 50 AS BIGINT) AS tick, CAST(g % 50 AS INTEGER) AS i,
+       CAST(g // 50 AS VARCHAR) || '-' || CAST(g % 50 AS VARCHAR) AS key, line_no
+FROM g
+"""

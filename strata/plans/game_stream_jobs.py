@@ -106,3 +106,15 @@ def run_catalog_to_sinks(spark: SparkSession, root: str, cycles: int = 1) -> Dat
     sinks = StreamSinks(fresh_folder(spark, "stream-game"))
     run_stream(spark, topic, sinks)
     return detail_table(spark, sinks)
+
+
+# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+COMMITTED_OFFSETS_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS next_offset, count(DISTINCT "offset") AS messages
+FROM game_messages GROUP BY topic, "partition"
+"""
+
+MESSAGE_SOURCE_SCAN_SQL = """
+SELECT DISTINCT "key", "value", topic, "partition", "offset", "timestamp", "timestampType" FROM game_messages
+"""

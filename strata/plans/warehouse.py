@@ -334,3 +334,19 @@ UNION ALL SELECT 'office_series', regional_office || '/' || series, deals, CAST(
 UNION ALL SELECT 'top_groups', group_name, deals, revenue FROM t
 """
 )
+
+BUCKETED_TABLES_SQL = """
+SELECT 'accounts' AS table_name, 'account' AS placement_key, 4 AS buckets, count(*) AS rows FROM accounts
+UNION ALL SELECT 'products', 'product', 4, count(*) FROM products
+UNION ALL SELECT 'sales_teams', 'sales_agent', 4, count(*) FROM sales_teams
+UNION ALL SELECT 'opportunities', 'opportunity_id', 4, count(*) FROM opportunities
+"""
+
+WAREHOUSE_REKEY_SQL = """
+SELECT 'opportunities' AS table_name, 'account' AS placement_key, count(*) AS rows FROM opportunities
+UNION ALL SELECT 'accounts', 'sector', count(*) FROM accounts
+UNION ALL SELECT 'sales_teams', 'regional_office', count(*) FROM sales_teams
+UNION ALL SELECT 'opportunities', 'opportunity_id', count(*) FROM opportunities
+UNION ALL SELECT 'accounts', 'account', count(*) FROM accounts
+UNION ALL SELECT 'sales_teams', 'sales_agent', count(*) FROM sales_teams
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from decimal import Decimal
@@ -24,7 +25,14 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _key(v):
+    v = _plain(v)
     if v is None:
         return (0, "")
     if isinstance(v, float):
@@ -39,6 +47,7 @@ def _key(v):
 
 
 def _same(a, b, rel):
+    a, b = _plain(a), _plain(b)
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
