@@ -203,6 +203,16 @@ def run_seeded_int_series(spark: SparkSession, root: str) -> DataFrame:
     return seeded_int_series(pairs)
 
 
+def seeded_series_stats(pairs: DataFrame) -> DataFrame:
+    """Exact statistics of every seeded series named by ``(size, seed)`` pairs."""
+    return exact_stats(seeded_int_series(pairs.select("size", "seed").distinct()), "value", ["size", "seed"])
+
+
+def run_seeded_series_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Generate each (size, seed) series of the run log and compute its exact statistics."""
+    return seeded_series_stats(read_table(spark, root, "timing_runs"))
+
+
 def run_deal_value_stats(spark: SparkSession, root: str) -> DataFrame:
     return deal_value_stats(read_table(spark, root, "opportunities"))
 

@@ -114,3 +114,12 @@ def test_fast_and_decimal_paths_agree_with_overflowing_groups(spark):
         assert fast[g] == slow[g]
     assert int(fast[2].total_sum) == 3 * 2**62
     assert fast[4].n == 0 and fast[4].total_sum is None
+
+
+def test_seeded_series_stats_counts_every_position(spark):
+    pairs = spark.createDataFrame([(50_000, 1), (3, 2), (50_000, 1)], "size long, seed long")
+    got = {(r.size, r.seed): r for r in stats.seeded_series_stats(pairs).collect()}
+    assert set(got) == {(50_000, 1), (3, 2)}
+    assert got[(50_000, 1)].n == 50_000 and got[(3, 2)].n == 3
+    direct = stats.seeded_int_series(pairs.distinct()).where("seed = 1").agg(F.sum("value")).collect()[0][0]
+    assert int(got[(50_000, 1)].total_sum) == direct
