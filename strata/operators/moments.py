@@ -17,8 +17,8 @@ precision, even for values near 10^9 with a spread of 2 where ``SS/n - mean^2``
 would give 0.
 
 Speed: decimal accumulators cost a big-number addition per row. ``partial_moments`` first
-accumulates in 64-bit integers with ``try_sum``/``try_multiply``, which yield NULL instead of
-wrapping or failing on overflow, whatever the session's ANSI setting. Only groups whose sums
+accumulates in 64-bit integers with ``try_sum`` (NULL instead of wrapping or failing on
+overflow, whatever the session's ANSI setting) over squares taken only where they fit. Only groups whose sums
 overflowed are aggregated again with the decimal accumulators, so the result is exact either
 way and the common case runs at the speed of a plain long aggregate.
 """
@@ -27,10 +27,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BIG = "decimal(38,0)"
+_SQUARE_SAFE = 3_037_000_499
 PARTIAL_COLUMNS = ["n", "total_sum", "total_sum_sq", "minimum", "maximum"]
 STATS_COLUMNS = ["n", "total_sum", "mean", "variance", "minimum", "maximum"]
 
@@ -52,13 +54,17 @@ def partial_moments(df: DataFrame, value: str, keys: list[str], fast: bool = Tru
     """Partial state ``keys + (n, total_sum, total_sum_sq, minimum, maximum)`` per group.
 
     With ``fast`` the groups are aggregated with overflow-checked 64-bit sums first; the
-    small per-group result is checkpointed, and groups that overflowed are recomputed with
-    decimal accumulators from the rows of those groups only.
+    small per-group result is kept (memory, spilling to disk; a lost block is recomputed
+    from its lineage), and groups that overflowed are recomputed with decimal accumulators
+    from the rows of those groups only.
     """
     if not fast:
         return df.groupBy(*keys).agg(*moment_aggs(value))
     v = F.col(value).cast("long")
-    sq = F.try_multiply(v, v)
+    # x * x fits in 64 bits exactly when |x| <= floor(sqrt(2^63 - 1)); testing the range
+    # avoids an overflow exception per row for series of large values.
+    fits = (v >= F.lit(-_SQUARE_SAFE)) & (v <= F.lit(_SQUARE_SAFE))
+    sq = F.when(fits, v * v)
     quick = df.groupBy(*keys).agg(
         F.count(v).alias("n"),
         F.try_sum(v).alias("_s"),
@@ -66,7 +72,7 @@ def partial_moments(df: DataFrame, value: str, keys: list[str], fast: bool = Tru
         F.count_if(v.isNotNull() & sq.isNull()).alias("_bad"),
         F.min(value).alias("minimum"),
         F.max(value).alias("maximum"),
-    ).checkpoint(eager=True)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     overflow = (F.col("n") > 0) & (F.col("_s").isNull() | F.col("_ss").isNull() | (F.col("_bad") > 0))
     good = quick.where(~overflow).select(
         *keys, "n", F.col("_s").cast(BIG).alias("total_sum"), F.col("_ss").cast(BIG).alias("total_sum_sq"),
