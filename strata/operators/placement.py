@@ -21,10 +21,11 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
 
 
 def bucket_distribution(df: DataFrame, key: str, buckets: int = 4) -> DataFrame:
-    """Rows per non-empty bucket and each bucket's exact share of the table (two places)."""
+    """Rows per non-empty bucket and each bucket's exact share of the table (two places),
+    ascending by bucket (at most ``buckets`` rows, so the sort is trivial)."""
     per = df.groupBy(bucket_of(key, buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("rows_cnt"))
     total = per.select(F.sum("rows_cnt")).scalar()
-    return per.select("bucket", "rows_cnt", percent_half_up(F.col("rows_cnt"), total).alias("pct"))
+    return per.select("bucket", "rows_cnt", percent_half_up(F.col("rows_cnt"), total).alias("pct")).orderBy("bucket")
 
 
 def skew_ratio(distribution: DataFrame, buckets: int = 4) -> DataFrame:

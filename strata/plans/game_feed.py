@@ -135,20 +135,24 @@ def detail_rows(messages: DataFrame) -> DataFrame:
 
 
 def processed_count(detail: DataFrame) -> DataFrame:
+    """One row: the number of detail rows (0 when there are none)."""
     return detail.agg(F.count(F.lit(1)).alias("processed"))
 
 
 def count_by_tier(detail: DataFrame) -> DataFrame:
+    """Detail rows per risk tier present."""
     return detail.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def tier_share(detail: DataFrame) -> DataFrame:
+    """Detail rows per risk tier and the tier's exact share of all rows (half up, two places)."""
     per = count_by_tier(detail)
     total = detail.select(F.count(F.lit(1))).scalar()
     return per.withColumn("pct", percent_half_up(F.col("rows"), total))
 
 
 def casino_tier_counts(detail: DataFrame) -> DataFrame:
+    """Detail rows per casino (as stored: case and spaces matter) and risk tier."""
     return detail.groupBy("casino", "risk_tier").agg(F.count(F.lit(1)).alias("rows"))
 
 
