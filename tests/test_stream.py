@@ -110,3 +110,31 @@ def test_publish_to_files_gives_dense_offsets(spark, data_dir):
     run_stream(spark, topic, sinks)
     per_line = detail_table(spark, sinks).groupBy("game", "casino", "provider").count()
     assert per_line.where("count % 3 <> 0").count() == 0 or per_line.count() == 0
+
+
+def test_stream_ingest_equals_batch_on_odd_rows(spark, odd_dir):
+    from strata.plans import game_stream_jobs
+
+    got = [tuple(r) for r in game_stream_jobs.run_game_stream_ingest(spark, odd_dir).collect()]
+    want = [tuple(r) for r in game_feed.run_stream_batch_equivalence(spark, odd_dir).collect()]
+    assert_rows_equal(got, want, DETAIL_COLUMNS)
+    offsets = game_stream_jobs.run_committed_offsets(spark, odd_dir).collect()
+    msgs = spark.read.parquet(os.path.join(odd_dir, "game_messages.parquet"))
+    assert sum(r.messages for r in offsets) == msgs.select("topic", "partition", "offset").distinct().count()
+
+
+def test_catalog_to_sinks_repeats_each_line_per_cycle(spark, data_dir):
+    from strata.plans import game_stream_jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    once = game_stream_jobs.run_catalog_to_sinks(spark, root, cycles=1)
+    twice = game_stream_jobs.run_catalog_to_sinks(spark, root, cycles=2)
+    cols = [c for c in DETAIL_COLUMNS if c not in ("kafka_offset", "kafka_partition")]
+    a = once.groupBy(*cols).count().withColumnRenamed("count", "a")
+    b = twice.groupBy(*cols).count().withColumnRenamed("count", "b")
+    assert once.count() > 0 and twice.count() == 2 * once.count()
+    assert twice.select("kafka_partition", "kafka_offset").distinct().count() == twice.count()
+    # Every line's row appears exactly twice as often (NULL-safe comparison of all columns).
+    pairs = a.alias("x").join(b.alias("y"), [F.col(f"x.{c}").eqNullSafe(F.col(f"y.{c}")) for c in cols], "full")
+    assert pairs.count() == a.count() == b.count()
+    assert pairs.where(F.col("b") != 2 * F.col("a")).count() == 0
