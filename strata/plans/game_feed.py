@@ -232,3 +232,99 @@ SELECT CAST(g // 50 AS BIGINT) AS tick, CAST(g % 50 AS INTEGER) AS i,
        CAST(g // 50 AS VARCHAR) || '-' || CAST(g % 50 AS VARCHAR) AS key, line_no
 FROM g
 """
+
+# White space stripped at both ends, written out for RE2 (whose \s is ASCII only).
+_SQL_SPACE = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g')"
+
+
+def _sql_double(field: str) -> str:
+    s = _sql_strip(field)
+    return (
+        f"CASE WHEN {s} = 'NaN' THEN 'NaN'::DOUBLE "
+        f"WHEN regexp_full_match({s}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({s} AS DOUBLE) END"
+    )
+
+
+def _sql_int(field: str) -> str:
+    s = _sql_strip(field)
+    return (
+        f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+([.][0-9]+)?') "
+        f"THEN TRY_CAST(regexp_extract({s}, '^([+-]?[0-9]+)', 1) AS INTEGER) END"
+    )
+
+
+def _sql_tier(rtp: str, volatility: str) -> str:
+    v = f"lower({_sql_strip(f'coalesce({volatility}, {chr(39)}{chr(39)})')})"
+    return (
+        f"CASE WHEN {rtp} IS NULL THEN 'unknown' WHEN {rtp} < 95 THEN 'high' "
+        f"WHEN {rtp} >= 97 AND NOT isnan({rtp}) AND {v} IN ('low', 'very low') THEN 'low' "
+        f"WHEN {v} IN ('high', 'very high') THEN 'high' ELSE 'medium' END"
+    )
+
+
+# Every message once, decoded: the 20 fields (NULL unless the value is a UTF-8 JSON object).
+DECODED_CTE = (
+    "m AS (SELECT DISTINCT \"value\", topic, \"partition\", \"offset\" FROM game_messages), "
+    "t AS (SELECT *, TRY(decode(\"value\")) AS txt FROM m), "
+    "j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' "
+    "THEN txt::JSON END AS js FROM t), "
+    "d AS (SELECT "
+    + ", ".join(f"json_extract_string(js, '$.{f}') AS {f}" for f in GAME_FIELDS)
+    + ", \"offset\" AS kafka_offset, \"partition\" AS kafka_partition FROM j)"
+)
+
+TYPED_CTE = (
+    DECODED_CTE
+    + ", y AS (SELECT *, "
+    + f"{_sql_double('rtp')} AS rtp_d, {_sql_double('min_bet')} AS min_bet_d, "
+    + f"{_sql_double('max_win')} AS max_win_d, {_sql_double('max_multiplier')} AS max_multiplier_d, "
+    + f"{_sql_int('release_year')} AS release_year_i, mobile_compatible IN ('True', 'true', '1') AS mobile_b FROM d)"
+)
+
+DETAIL_CTE = (
+    TYPED_CTE
+    + ", detail AS (SELECT casino, game, provider, rtp_d AS rtp, volatility, jackpot, game_type, game_category, "
+    + "min_bet_d AS min_bet, max_win_d AS max_win, release_year_i AS release_year, mobile_b AS mobile_compatible, "
+    + f"max_multiplier_d AS max_multiplier, {_sql_tier('rtp_d', 'volatility')} AS risk_tier, kafka_offset, kafka_partition "
+    + "FROM y WHERE casino IS NOT NULL AND rtp_d >= 96.0 AND game_category IS NOT NULL)"
+)
+
+DECODE_MESSAGES_SQL = "WITH " + DECODED_CTE + " SELECT * FROM d"
+
+TYPED_GAME_FIELDS_SQL = (
+    "WITH " + TYPED_CTE + " SELECT kafka_partition, kafka_offset, rtp_d AS rtp, min_bet_d AS min_bet, "
+    "max_win_d AS max_win, max_multiplier_d AS max_multiplier, release_year_i AS release_year, "
+    "mobile_b AS mobile_compatible FROM y"
+)
+
+RISK_TIERS_SQL = (
+    "WITH " + TYPED_CTE + " SELECT kafka_partition, kafka_offset, rtp_d AS rtp, volatility, "
+    + _sql_tier("rtp_d", "volatility") + " AS risk_tier FROM y"
+)
+
+DETAIL_ROWS_SQL = "WITH " + DETAIL_CTE + " SELECT * FROM detail"
+
+PROCESSED_COUNT_SQL = "WITH " + DETAIL_CTE + " SELECT count(*) AS processed FROM detail"
+
+COUNT_BY_TIER_SQL = "WITH " + DETAIL_CTE + " SELECT risk_tier, count(*) AS rows FROM detail GROUP BY risk_tier"
+
+TIER_SHARE_SQL = (
+    "WITH " + DETAIL_CTE + ", c AS (SELECT risk_tier, count(*) AS rows FROM detail GROUP BY risk_tier), "
+    "n AS (SELECT count(*) AS total FROM detail) "
+    "SELECT risk_tier, rows, CAST(CAST((20000 * rows + total) // (2 * total) AS DOUBLE) / 100 AS DECIMAL(38,2)) AS pct "
+    "FROM c, n"
+)
+
+CASINO_TIER_COUNTS_SQL = (
+    "WITH " + DETAIL_CTE + " SELECT casino, risk_tier, count(*) AS rows FROM detail GROUP BY casino, risk_tier"
+)
+
+CATEGORY_TOTALS_SQL = (
+    "WITH " + DETAIL_CTE + " SELECT game_category, count(*) AS event_count, avg(rtp) AS avg_rtp, "
+    "avg(max_win) AS avg_max_win FROM detail GROUP BY game_category"
+)
