@@ -350,3 +350,19 @@ UNION ALL SELECT 'opportunities', 'opportunity_id', count(*) FROM opportunities
 UNION ALL SELECT 'accounts', 'account', count(*) FROM accounts
 UNION ALL SELECT 'sales_teams', 'sales_agent', count(*) FROM sales_teams
 """
+
+
+def _profile_sql() -> str:
+    parts = []
+    for table in CRM_TABLES:
+        for column_ddl in CRM_DDL[table].split(", "):
+            col, dtype = column_ddl.split(" ", 1)
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS row_count, "
+                f"count(*) - count({col}) AS null_count, count(DISTINCT {col}) AS distinct_count, "
+                f"CAST(min({col}) AS VARCHAR) AS min_value, CAST(max({col}) AS VARCHAR) AS max_value FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+TABLE_PROFILE_SQL = _profile_sql()

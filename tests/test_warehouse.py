@@ -19,6 +19,7 @@ SQL_CASES = [
     ("run_orphan_references", w.ORPHAN_REFERENCES_SQL),
     ("run_insert_select_load", w.INSERT_SELECT_LOAD_SQL),
     ("run_reports_after_rekey", w.REPORTS_AFTER_REKEY_SQL),
+    ("run_table_profile", w.TABLE_PROFILE_SQL),
 ]
 
 
