@@ -223,7 +223,7 @@ def run_replay_ticks(spark: SparkSession, root: str) -> DataFrame:
     return replay_ticks(read_table(spark, root, "game_catalog"))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), for tests --------------------------
 
 REPLAY_TICKS_SQL = """
 WITH r AS (SELECT line_no, row_number() OVER (ORDER BY line_no) - 1 AS s, count(*) OVER () AS n FROM game_catalog),

@@ -108,7 +108,7 @@ def run_catalog_to_sinks(spark: SparkSession, root: str, cycles: int = 1) -> Dat
     return detail_table(spark, sinks)
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), for tests --------------------------
 
 COMMITTED_OFFSETS_SQL = """
 SELECT topic, "partition", max("offset") + 1 AS next_offset, count(DISTINCT "offset") AS messages

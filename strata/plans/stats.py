@@ -217,7 +217,7 @@ def run_deal_value_stats(spark: SparkSession, root: str) -> DataFrame:
     return deal_value_stats(read_table(spark, root, "opportunities"))
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), for tests --------------------------
 
 SERIES_STATS_SQL = """
 SELECT series_id, count(*) AS n,

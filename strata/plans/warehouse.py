@@ -285,7 +285,7 @@ def run_reports_after_rekey(spark: SparkSession, root: str) -> DataFrame:
     return after
 
 
-# ---- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), for tests --------------------------
 
 PRIMARY_KEY_VIOLATIONS_SQL = """
 SELECT 'accounts' AS table_name, account AS key_value, count(*) AS occurrences FROM accounts

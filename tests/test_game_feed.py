@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import game as G
 from strata.plans import game_feed
-from tests import game_reference as ref
+from tests import brute_force as ref
 from tests.oracle import assert_rows_equal
 
 
@@ -16,7 +16,7 @@ def _msgs(root):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_decode_messages_matches_reference(spark, request, which):
+def test_decode_messages_matches_brute_force(spark, request, which):
     root = request.getfixturevalue(which)
     got = [tuple(r) for r in game_feed.run_decode_messages(spark, root).collect()]
     want = []
@@ -44,7 +44,7 @@ def test_typed_fields_and_tiers_match_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_batch_detail_matches_reference(spark, request, which):
+def test_batch_detail_matches_brute_force(spark, request, which):
     root = request.getfixturevalue(which)
     got = [tuple(r) for r in game_feed.run_stream_batch_equivalence(spark, root).collect()]
     assert_rows_equal(got, ref.detail(_msgs(root)), list(range(16)))
