@@ -147,7 +147,9 @@ def count_by_tier(detail: DataFrame) -> DataFrame:
 def tier_share(detail: DataFrame) -> DataFrame:
     """Detail rows per risk tier and the tier's exact share of all rows (half up, two places)."""
     per = count_by_tier(detail)
-    total = detail.select(F.count(F.lit(1))).scalar()
+    # The total is a scalar subquery over the per-tier counts, so the detail rows are
+    # aggregated once and the subquery reuses that exchange.
+    total = per.select(F.sum("rows")).scalar()
     return per.withColumn("pct", percent_half_up(F.col("rows"), total))
 
 
