@@ -143,16 +143,25 @@ def reconcile(
     keys: list[str],
     rel_tol: float = 1e-9,
     abs_tol: float = 1e-12,
+    carry_left: tuple[str, ...] = (),
+    carry_right: tuple[str, ...] = (),
 ) -> DataFrame:
     """Compare two statistics tables group by group (full outer match on ``keys``).
 
     Sums, minima and maxima must be equal (or both NULL); means and variances must satisfy
     ``|a - b| <= max(abs_tol, rel_tol * max(|a|, |b|))``. A group missing on one side
-    fails every check. ``matches`` is the AND of the five checks.
+    fails every check. ``matches`` is the AND of the five checks. Columns named in
+    ``carry_left`` / ``carry_right`` are passed through from that side under their own names.
     """
     lcols = ["total_sum", "minimum", "maximum", "mean", "variance"]
-    a = left.select(*keys, *[F.col(c).alias(f"_l_{c}") for c in lcols], F.lit(True).alias("_l"))
-    b = right.select(*keys, *[F.col(c).alias(f"_r_{c}") for c in lcols], F.lit(True).alias("_r"))
+    a = left.select(
+        *keys, *[F.col(c).alias(f"_l_{c}") for c in lcols], F.lit(True).alias("_l"),
+        *[F.col(c).alias(f"_cl_{c}") for c in carry_left],
+    )
+    b = right.select(
+        *keys, *[F.col(c).alias(f"_r_{c}") for c in lcols], F.lit(True).alias("_r"),
+        *[F.col(c).alias(f"_cr_{c}") for c in carry_right],
+    )
     j = a.join(b, keys, "full")
     both = F.col("_l").isNotNull() & F.col("_r").isNotNull()
 
@@ -172,6 +181,8 @@ def reconcile(
         equal("maximum").alias("max_equal"),
         close("mean").alias("mean_close"),
         close("variance").alias("variance_close"),
+        *[F.col(f"_cl_{c}").alias(c) for c in carry_left],
+        *[F.col(f"_cr_{c}").alias(c) for c in carry_right],
     )
     return out.withColumn(
         "matches",

@@ -35,13 +35,15 @@ def ordinal_within(
     name: str = "ordinal",
     size_name: str | None = None,
     partitions: int | None = None,
-    broadcast_rows: int = 2_000_000,
+    broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """Add ``name``: the row's 0-based rank within its group by ``order_cols``.
 
     With ``size_name`` also add the group's row count. ``partitions`` is the number of range
     partitions (default: ``spark.sql.shuffle.partitions``); it is explicit so adaptive
-    execution keeps the ranges as planned.
+    execution keeps the ranges as planned. The per-(partition, group) table is broadcast
+    when it has at most ``broadcast_rows`` rows (about 10 MB, like Spark's own broadcast
+    threshold); a larger one is joined with a shuffle.
     """
     spark = df.sparkSession
     checkpoint_root(spark)

@@ -100,12 +100,11 @@ def stats_parallel_check(values: DataFrame, worker_counts: list[int] | None = No
     direct = series_stats(values).withColumn(
         "parallelism", F.explode(F.array(*[F.lit(w) for w in counts]))
     )
-    verdict = reconcile(direct, merged.drop("chunks"), ["series_id", "parallelism"]).select(
-        "series_id", "parallelism", "matches"
-    )
     result = (
-        direct.join(merged.select("series_id", "parallelism", "chunks"), ["series_id", "parallelism"], "full")
-        .join(verdict, ["series_id", "parallelism"], "full")
+        reconcile(
+            direct, merged, ["series_id", "parallelism"],
+            carry_left=("total_sum", "mean", "variance", "minimum", "maximum"), carry_right=("chunks",),
+        )
         .select(
             "series_id",
             F.col("parallelism").cast("int").alias("parallelism"),

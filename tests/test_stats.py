@@ -123,3 +123,10 @@ def test_seeded_series_stats_counts_every_position(spark):
     assert got[(50_000, 1)].n == 50_000 and got[(3, 2)].n == 3
     direct = stats.seeded_int_series(pairs.distinct()).where("seed = 1").agg(F.sum("value")).collect()[0][0]
     assert int(got[(50_000, 1)].total_sum) == direct
+
+
+def test_ordinal_without_broadcast_gives_same_ranks(spark):
+    rows = [(g, p, p) for g in range(30) for p in range(g * 7)]
+    df = spark.createDataFrame(rows, "g long, pos long, v long")
+    small = ordinal_within(df, ["g"], ["pos"], "rk", partitions=5, broadcast_rows=0)
+    assert small.count() == len(rows) and small.where(F.col("rk") != F.col("v")).count() == 0
