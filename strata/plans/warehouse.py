@@ -168,14 +168,13 @@ def warehouse_refresh(
         loaded.write.mode("overwrite").format("parquet").saveAsTable(staged)
         rows = spark.table(staged)
         key, required = CRM_KEYS[name], sorted(set(CRM_REQUIRED[name]) | {CRM_KEYS[name]})
-        rows_loaded = rows.count()
+        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+        rows_loaded, null_violations = rows.agg(F.count(F.lit(1)), F.count_if(any_null)).first()
         per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
         key_violations = per_key.agg(
             F.count_if((F.col("_c") > 1) & F.col(key).isNotNull())
             + F.coalesce(F.max(F.when(F.col(key).isNull(), 1)), F.lit(0))
         ).first()[0]
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-        null_violations = rows.agg(F.count_if(any_null)).first()[0]
         summaries.append((name, rows_loaded, key_violations, null_violations))
         if strict and (key_violations or null_violations):
             failed.append(name)
