@@ -22,15 +22,15 @@ from strata.streaming.game_stream import (
     run_stream,
 )
 from strata.tables import read_table, table_path
-from strata.workspace import fresh_folder, local_path
+from strata.workspace import fresh_folder, is_directory, local_path
 
 _COMPLETED: dict[tuple[str, str, str], StreamSinks] = {}
 
 
-def message_topic(root: str, name: str = "game_messages") -> Topic:
+def message_topic(spark: SparkSession, root: str, name: str = "game_messages") -> Topic:
     """The folder's message table as a file topic (a directory of files, or one file)."""
     path = table_path(root, name)
-    if not os.path.isdir(local_path(path)):
+    if not is_directory(spark, path):
         head, tail = path.rsplit("/", 1)
         path = f"{head}/{tail.replace('.', '[.]')}"
     return Topic(kind="files", path=path)
@@ -42,7 +42,7 @@ def ingest(spark: SparkSession, root: str, mode: str = "game") -> StreamSinks:
     if key in _COMPLETED:
         return _COMPLETED[key]
     sinks = StreamSinks(fresh_folder(spark, f"stream-{mode}"))
-    run_stream(spark, message_topic(root), sinks, mode=mode)
+    run_stream(spark, message_topic(spark, root), sinks, mode=mode)
     _COMPLETED[key] = sinks
     return sinks
 

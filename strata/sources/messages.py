@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from strata.operators.ordinal import ordinal_within
 from strata.schemas import MESSAGE_ENVELOPE
+from strata.workspace import path_exists
 
 ENVELOPE_COLUMNS = [f.name for f in MESSAGE_ENVELOPE.fields]
 
@@ -63,12 +64,6 @@ def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:
     return spark.read.schema(MESSAGE_ENVELOPE).parquet(topic.path)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def publish(
     messages: DataFrame,
     topic: Topic,
@@ -105,7 +100,7 @@ def publish(
     spark = messages.sparkSession
     placed = body.withColumn("partition", F.pmod(F.hash(F.col("key")), F.lit(partitions)).cast("int"))
     numbered = ordinal_within(placed, ["partition"], list(order_cols), "_seq")
-    if _path_exists(spark, topic.path):
+    if path_exists(spark, topic.path):
         # One row per partition already in the topic: a bounded, tiny side.
         start = read_batch(spark, topic).groupBy("partition").agg((F.max("offset") + 1).alias("_start"))
         numbered = numbered.join(F.broadcast(start), "partition", "left")

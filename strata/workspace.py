@@ -8,7 +8,6 @@ session) is a private folder created for it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,7 +51,25 @@ def fresh_database(spark: SparkSession, purpose: str) -> str:
     return name
 
 
-def ensure_dir(path: str) -> str:
-    """Create a local folder (for Python-side writers such as landing files)."""
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS, object store)."""
+    p, fs = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a directory on its file system."""
+    p, fs = _fs_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a directory (and its parents) on its file system."""
+    p, fs = _fs_path(spark, path)
+    fs.mkdirs(p)
