@@ -29,6 +29,7 @@ from strata.functions.game import (
 from strata.functions.numeric import percent_half_up
 from strata.operators.ordinal import ordinal_within
 from strata.schemas import CATEGORY_BATCH_COLUMNS, DETAIL_COLUMNS, GAME_FIELDS
+from strata.sources.csv import read_csv_strings
 from strata.tables import read_table
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -196,6 +197,18 @@ def replay_ticks(catalog: DataFrame, cycles: int = 3, per_tick: int = 50, with_f
     return out.select("tick", "i", message_key("tick", "i").alias("key"), *cols)
 
 
+def catalog_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The game CSV file as catalog rows: ``line_no`` (the header is line 1) and the 20 fields.
+
+    The file must start with the 20-field header (else ``MissingHeader``); empty fields are
+    NULL. Lines are numbered in file order: the scan's row ids follow the file, and
+    ``ordinal_within`` turns them into dense positions without gathering the file in one task.
+    """
+    rows = read_csv_strings(spark, path, GAME_FIELDS).withColumn("_order", F.monotonically_increasing_id())
+    numbered = ordinal_within(rows, [], ["_order"], "_rank")
+    return numbered.select((F.col("_rank") + F.lit(2)).alias("line_no"), *GAME_FIELDS)
+
+
 def catalog_messages(catalog: DataFrame, cycles: int = 1, per_tick: int = 50) -> DataFrame:
     """The producer's messages: ``tick, i, key, line_no`` and the JSON ``value`` of the line."""
     ticks = replay_ticks(catalog, cycles, per_tick, with_fields=True)

@@ -48,3 +48,23 @@ def test_text_key_slices_cover_every_row_once():
     preds = text_key_slices("k", ["g", "p"])
     assert preds == ["k < 'g'", "k >= 'g' AND k < 'p'", "k >= 'p'", "k IS NULL"]
     assert text_key_slices("k", []) == ["k IS NOT NULL", "k IS NULL"]
+
+
+def test_catalog_read_from_csv_numbers_lines_in_file_order(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from strata.plans import game_feed
+    from strata.schemas import GAME_FIELDS
+
+    catalog = spark.read.parquet(f"{sf001}/game_catalog.parquet")
+    folder = str(tmp_path / "catalog")
+    catalog.orderBy("line_no").select(*GAME_FIELDS).coalesce(1).write.csv(
+        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    back = game_feed.catalog_from_csv(spark, folder)
+    expected = catalog.select("line_no", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in GAME_FIELDS])
+    assert back.count() == catalog.count()
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    a = game_feed.catalog_messages(back).select("tick", "i", "key", "line_no", "value")
+    b = game_feed.catalog_messages(catalog).select("tick", "i", "key", "line_no", "value")
+    assert a.exceptAll(b).count() == 0
