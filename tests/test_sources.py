@@ -68,3 +68,12 @@ def test_catalog_read_from_csv_numbers_lines_in_file_order(spark, sf001, tmp_pat
     a = game_feed.catalog_messages(back).select("tick", "i", "key", "line_no", "value")
     b = game_feed.catalog_messages(catalog).select("tick", "i", "key", "line_no", "value")
     assert a.exceptAll(b).count() == 0
+
+
+def test_kafka_topic_options():
+    from strata.sources.messages import Topic
+
+    t = Topic(kind="kafka", name="game-feed", bootstrap="broker:9092", max_per_trigger=1000)
+    opts = t._kafka_options()
+    assert opts["subscribe"] == "game-feed" and opts["startingOffsets"] == "earliest"
+    assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["maxOffsetsPerTrigger"] == "1000"
