@@ -50,3 +50,15 @@ def test_latest_batch_rows_orders_newest_first(spark):
     assert got == [(3, "a"), (3, "b"), (3, "c"), (2, "a"), (2, "b"), (2, "c"), (1, "a"), (1, "b"), (1, "c"), (0, "a")]
     assert game_feed.latest_batch_rows(agg.limit(2)).count() == 2
     assert agg.select(F.count("*")).collect()[0][0] == 12
+
+
+def test_rounding_stays_exact_for_large_totals(spark):
+    # 10^6 of 2*10^10 + 1 is just below 0.005 %, and 10^12 over 10^12 + 1 just below 1.
+    df = spark.createDataFrame([(10**6, 2 * 10**10 + 1), (10**12, 10**12 + 1)], "a long, b long")
+    got = [tuple(r) for r in df.select(percent_half_up("a", "b"), ratio_half_up("a", "b", 6)).collect()]
+    assert got[0][0] == Decimal("0.00")
+    assert got[1] == (Decimal("100.00"), Decimal("1.000000"))
+    near = spark.createDataFrame([(2 * 10**12 - 1, 2 * 10**12)], "a long, b long")
+    assert near.select(ratio_half_up("a", "b", 6)).collect()[0][0] == Decimal("1.000000")
+    below = spark.createDataFrame([(10**12 - 1, 2 * 10**12)], "a long, b long")
+    assert below.select(ratio_half_up("a", "b", 6)).collect()[0][0] == Decimal("0.500000")
