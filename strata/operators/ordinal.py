@@ -39,18 +39,20 @@ def ordinal_within(
 ) -> DataFrame:
     """Add ``name``: the row's 0-based rank within its group by ``order_cols``.
 
-    With ``size_name`` also add the group's row count. ``partitions`` is the number of range
-    partitions (default: ``spark.sql.shuffle.partitions``); it is explicit so adaptive
-    execution keeps the ranges as planned. The per-(partition, group) table is broadcast
+    With ``size_name`` also add the group's row count. ``partitions`` fixes the number of
+    range partitions; by default it is ``spark.sql.shuffle.partitions``, which adaptive
+    execution may reduce for a small input. The per-(partition, group) table is broadcast
     when it has at most ``broadcast_rows`` rows (about 10 MB, like Spark's own broadcast
     threshold); a larger one is joined with a shuffle.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of a small
+    # input; the numbered rows are checkpointed, so every later use sees the same ranges.
+    ranger = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     ranged = (
-        df.repartitionByRange(n_parts, *keys)
+        ranger
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), _POSITION_BITS))

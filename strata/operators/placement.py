@@ -65,11 +65,13 @@ def key_concentration(df: DataFrame, key: str, buckets: int = 4) -> DataFrame:
 
 
 def spread_for_buckets(df: DataFrame, key: str, buckets: int, files_per_bucket: int | None = None) -> DataFrame:
-    """Shuffle rows on (bucket, salt) so each task holds rows of a single bucket."""
+    """Shuffle rows on (bucket, salt): a bucket's rows are spread over up to ``k`` tasks and a
+    task holds rows of few buckets. Adaptive execution merges the shuffle's small partitions,
+    so a small table is written by few tasks."""
     spark = df.sparkSession
     k = files_per_bucket or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(k))
-    return df.repartition(buckets * k, bucket_of(key, buckets), salt)
+    return df.repartition(bucket_of(key, buckets), salt)
 
 
 def write_bucketed(
@@ -82,11 +84,11 @@ def write_bucketed(
 ) -> None:
     """Save ``df`` as a table placed by ``key`` into ``buckets`` buckets, sorted by key.
 
-    Before writing, rows are shuffled on (bucket, salt) so each write task holds rows of one
-    bucket: the table gets about ``files_per_bucket`` files per bucket instead of one file
-    per bucket per input task, and a key holding much of the table is written by several
-    tasks in parallel rather than one. The salt is a hash of the whole row, so a re-run of a
-    lost task places every row in the same task again.
+    Before writing, rows are shuffled on (bucket, salt) so each write task holds rows of few
+    buckets: the table gets a bounded number of files per bucket instead of one file per
+    bucket per input task, and a key holding much of the table is written by up to
+    ``files_per_bucket`` tasks in parallel rather than one. The salt is a hash of the whole
+    row, so a re-run of a lost task places every row in the same task again.
     """
     spread = spread_for_buckets(df, key, buckets, files_per_bucket)
     spread.write.mode(mode).format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(table)
