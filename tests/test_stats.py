@@ -130,3 +130,14 @@ def test_ordinal_without_broadcast_gives_same_ranks(spark):
     df = spark.createDataFrame(rows, "g long, pos long, v long")
     small = ordinal_within(df, ["g"], ["pos"], "rk", partitions=5, broadcast_rows=0)
     assert small.count() == len(rows) and small.where(F.col("rk") != F.col("v")).count() == 0
+
+
+def test_results_identical_across_partitionings_and_repeats(spark, sf001):
+    values = spark.read.parquet(f"{sf001}/int_values.parquet")
+    runs = []
+    for parts in (1, 3, 17, 17):
+        shuffled = values.repartition(parts)
+        s = sorted(tuple(r) for r in stats.series_stats(shuffled).collect())
+        c = sorted(tuple(r) for r in stats.chunk_moments(shuffled, 16).collect())
+        runs.append((s, c))
+    assert all(r == runs[0] for r in runs[1:])
