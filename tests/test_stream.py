@@ -138,3 +138,17 @@ def test_catalog_to_sinks_repeats_each_line_per_cycle(spark, data_dir):
     pairs = a.alias("x").join(b.alias("y"), [F.col(f"x.{c}").eqNullSafe(F.col(f"y.{c}")) for c in cols], "full")
     assert pairs.count() == a.count() == b.count()
     assert pairs.where(F.col("b") != 2 * F.col("a")).count() == 0
+
+
+def test_continuous_trigger_drains_topic(spark, messages):
+    topic_dir = fresh_folder(spark, "test-topic")
+    messages.write.parquet(topic_dir)
+    sinks = StreamSinks(fresh_folder(spark, "test-sinks"))
+    query = run_stream(spark, Topic(kind="files", path=topic_dir), sinks, available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = [tuple(r) for r in detail_table(spark, sinks).collect()]
+    want = [tuple(r) for r in game_feed.detail_rows(messages).collect()]
+    assert_rows_equal(got, want, DETAIL_COLUMNS)
