@@ -126,14 +126,27 @@ def finish(partials: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def exact_stats(df: DataFrame, value: str, keys: list[str] | None = None, fast: bool = True) -> DataFrame:
-    """Exact statistics of a whole-number column, per group of ``keys`` (or overall)."""
+def exact_stats(
+    df: DataFrame, value: str, keys: list[str] | None = None, fast: bool = True, strict: bool = False
+) -> DataFrame:
+    """Exact statistics of a whole-number column, per group of ``keys`` (or overall).
+
+    Without values the overall statistics are NULL (and no group appears); with ``strict``
+    an input without any value raises ``ValueError`` instead.
+    """
     keys = keys or []
+    if strict and df.where(F.col(value).isNotNull()).isEmpty():
+        raise ValueError("no values to summarise")
     return finish(partial_moments(df, value, keys, fast), keys)
 
 
-def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge partial states per ``keys`` into final statistics."""
+def merge_partials(partials: DataFrame, keys: list[str], strict: bool = False) -> DataFrame:
+    """Merge partial states per ``keys`` into final statistics.
+
+    With ``strict``, partials that hold no values at all raise ``ValueError``.
+    """
+    if strict and partials.where(F.col("n") > 0).isEmpty():
+        raise ValueError("no values to merge")
     return finish(partials.groupBy(*keys).agg(*merge_aggs()), keys)
 
 

@@ -141,3 +141,18 @@ def test_results_identical_across_partitionings_and_repeats(spark, sf001):
         c = sorted(tuple(r) for r in stats.chunk_moments(shuffled, 16).collect())
         runs.append((s, c))
     assert all(r == runs[0] for r in runs[1:])
+
+
+def test_strict_mode_rejects_empty_input(spark):
+    from strata.operators.moments import merge_partials
+
+    empty = spark.createDataFrame([], "series_id long, value long")
+    with pytest.raises(ValueError):
+        exact_stats(empty, "value", strict=True)
+    one = spark.createDataFrame([(1, 5)], "series_id long, value long")
+    assert exact_stats(one, "value", strict=True).collect()[0].variance == 0.0
+    no_parts = spark.createDataFrame(
+        [], "series_id long, n long, total_sum decimal(38,0), total_sum_sq decimal(38,0), minimum long, maximum long"
+    )
+    with pytest.raises(ValueError):
+        merge_partials(no_parts, ["series_id"], strict=True)
