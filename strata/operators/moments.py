@@ -50,16 +50,25 @@ def moment_aggs(value: str | Column) -> list[Column]:
     ]
 
 
-def partial_moments(df: DataFrame, value: str, keys: list[str], fast: bool = True) -> DataFrame:
+def _match(left: str, right: str, cols: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])
+
+
+def partial_moments(
+    df: DataFrame, value: str, keys: list[str], fast: bool = True, redo_by: list[str] | None = None
+) -> DataFrame:
     """Partial state ``keys + (n, total_sum, total_sum_sq, minimum, maximum)`` per group.
 
     With ``fast`` the groups are aggregated with overflow-checked 64-bit sums first; the
     small per-group result is kept (memory, spilling to disk; a lost block is recomputed
     from its lineage), and groups that overflowed are recomputed with decimal accumulators
-    from the rows of those groups only.
+    from the rows of those groups only. ``redo_by`` (a subset of ``keys``) coarsens that
+    selection: every group sharing those key values with an overflowed group is recomputed,
+    which keeps the row lookup on a few columns.
     """
     if not fast:
         return df.groupBy(*keys).agg(*moment_aggs(value))
+    by = list(keys) if redo_by is None else list(redo_by)
     v = F.col(value).cast("long")
     # x * x fits in 64 bits exactly when |x| <= floor(sqrt(2^63 - 1)); testing the range
     # avoids an overflow exception per row for series of large values.
@@ -74,20 +83,20 @@ def partial_moments(df: DataFrame, value: str, keys: list[str], fast: bool = Tru
         F.max(value).alias("maximum"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     overflow = (F.col("n") > 0) & (F.col("_s").isNull() | F.col("_ss").isNull() | (F.col("_bad") > 0))
-    good = quick.where(~overflow).select(
-        *keys, "n", F.col("_s").cast(BIG).alias("total_sum"), F.col("_ss").cast(BIG).alias("total_sum_sq"),
-        "minimum", "maximum",
-    )
-    redo_keys = quick.where(overflow).select(*keys)
+    exact_cols = [
+        F.col("_s").cast(BIG).alias("total_sum"), F.col("_ss").cast(BIG).alias("total_sum_sq"),
+    ]
+    redo_keys = quick.where(overflow).select(*by).distinct()
     if redo_keys.isEmpty():
-        return good
-    if keys:
-        r = redo_keys.alias("_r")
-        cond = reduce(lambda a, b: a & b, [F.col(f"_d.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
-        rows = df.alias("_d").join(r, cond, "left_semi")
-    else:
-        rows = df
-    return good.unionByName(rows.groupBy(*keys).agg(*moment_aggs(value)))
+        return quick.select(*keys, "n", *exact_cols, "minimum", "maximum")
+    if not by:
+        return df.groupBy(*keys).agg(*moment_aggs(value))
+    r = redo_keys.alias("_r")
+    good = quick.alias("_q").join(r, _match("_q", "_r", by), "left_anti")
+    rows = df.alias("_d").join(r, _match("_d", "_r", by), "left_semi")
+    return good.select(*keys, "n", *exact_cols, "minimum", "maximum").unionByName(
+        rows.groupBy(*keys).agg(*moment_aggs(value))
+    )
 
 
 def merge_aggs() -> list[Column]:

@@ -84,7 +84,7 @@ def stats_parallel_check(values: DataFrame, worker_counts: list[int] | None = No
     ranked = _ranked(values)
     kcols = [f"_k{w}" for w in counts]
     atoms = ranked.select("series_id", "value", *[_chunk_of(w).alias(k) for w, k in zip(counts, kcols)])
-    atoms = partial_moments(atoms, "value", ["series_id", *kcols])
+    atoms = partial_moments(atoms, "value", ["series_id", *kcols], redo_by=["series_id"])
     per_worker = atoms.select(
         "series_id",
         *PARTIAL_COLUMNS,

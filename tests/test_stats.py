@@ -156,3 +156,13 @@ def test_strict_mode_rejects_empty_input(spark):
     )
     with pytest.raises(ValueError):
         merge_partials(no_parts, ["series_id"], strict=True)
+
+
+def test_coarse_redo_matches_decimal_path(spark):
+    from strata.operators.moments import partial_moments
+
+    rows = [(1, c, 3_000_000_000 + c) for c in range(4)] + [(1, 9, 1)] + [(2, c, c) for c in range(5)]
+    df = spark.createDataFrame(rows, "s long, c long, value long")
+    fast = sorted(tuple(r) for r in partial_moments(df, "value", ["s", "c"], redo_by=["s"]).collect())
+    slow = sorted(tuple(r) for r in partial_moments(df, "value", ["s", "c"], fast=False).collect())
+    assert fast == slow and len(fast) == 10
