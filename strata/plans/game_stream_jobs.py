@@ -118,3 +118,17 @@ FROM game_messages GROUP BY topic, "partition"
 MESSAGE_SOURCE_SCAN_SQL = """
 SELECT DISTINCT "key", "value", topic, "partition", "offset", "timestamp", "timestampType" FROM game_messages
 """
+
+DETAIL_SURROGATE_IDS_SQL = (
+    "WITH " + game_feed.DETAIL_CTE
+    + " SELECT kafka_partition, kafka_offset, (CAST(kafka_partition AS BIGINT) << 48) | kafka_offset AS id FROM detail"
+)
+
+CATALOG_PUBLISH_SQL = (
+    "WITH r AS (SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS s FROM game_catalog) "
+    "SELECT CAST(s // 50 AS BIGINT) AS tick, CAST(s % 50 AS INTEGER) AS i, "
+    "CAST(s // 50 AS VARCHAR) || '-' || CAST(s % 50 AS VARCHAR) AS key, line_no, "
+    "CAST(json_object("
+    + ", ".join(f"'{f}', NULLIF({f}, '')" for f in game_feed.GAME_FIELDS)
+    + ") AS VARCHAR) AS value FROM r"
+)
