@@ -26,7 +26,7 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 RANDOM = "random"
 
 #: A token counts as random when each of its character pairs speaks for that by this much on average (in nats).
-LEAST_RATIO = 0.5
+LEAST_RATIO = 1.0
 
 #: Tokens are ASCII, so a pair of characters is one of this many squared.
 CHARACTERS = 128
@@ -53,16 +53,17 @@ def train_models(samples: DataFrame) -> np.ndarray:
 
 
 def training_samples(documents: DataFrame, size: int = 2_000) -> DataFrame:
-    """Labelled samples: digests in three notations as random strings; as ordinary ones, the words of ``size`` documents
-    joined as identifiers are, dates, and rows of one repeated character. The documents are chosen by a hash of their id.
+    """Labelled samples: digests in three notations as random strings; as ordinary ones, 40 words of each of ``size``
+    documents joined as identifiers are, dates, and rows of one repeated character. The documents are chosen by a hash of their id.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     notations = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.conv(F.substring(digest, 1, 15), 16, 36)))
     random = documents.sparkSession.range(size).select(F.explode(notations).alias("token"), F.lit(True).alias("is_random"))
     chosen = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    words = F.filter(F.split("text", "[^A-Za-z]+"), lambda word: F.length(word) > 2)
-    joined = [F.array_join(F.slice(words, 1, 300), mark) for mark in ("_", "-", "/", "")]
-    ordinary = chosen.select(F.explode(F.array(*joined, F.upper(joined[0]), F.initcap(F.array_join(words, " ")))).alias("token"))
+    words = F.slice(F.filter(F.split("text", "[^A-Za-z]+"), lambda word: F.length(word) > 2), 1, 40)
+    joined = [F.array_join("words", mark) for mark in ("_", "-", "/", "")]
+    camel = F.replace(F.initcap(F.array_join("words", " ")), F.lit(" "))
+    ordinary = chosen.select(words.alias("words")).select(F.explode(F.array(*joined, F.upper(joined[0]), camel)).alias("token"))
     number = F.col("id").cast("int")
     rulers = F.repeat(F.char(33 + number % 94), F.lit(30))
     dates = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), number * 7), "yyyy-MM-dd-yyyyMMdd")
@@ -109,7 +110,7 @@ def find_secrets(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     known = [_spans(text, kind, number, *form) for number, (kind, form) in enumerate(FORMS.items())]
-    table = F.lit(ratios.ravel())
+    table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in ratios.flat)), ",").cast("array<float>")
 
     def ratio(token: Column) -> Column:
         pair = lambda a, b: F.coalesce(F.get(table, a * CHARACTERS + b), F.lit(0.0))
