@@ -106,12 +106,15 @@ def documents_of(shard: dict | pd.Series, keys: np.ndarray | None = None) -> Ite
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The shards with ``start`` counted from the first id of all; only one row per partition is ordered for that."""
+    """The shards with ``start`` counted from the first id of all.
+
+    For that, one row per partition is ordered and sent to the tasks, which never moves the shards themselves.
+    """
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
     totals = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
-    return shards.join(starts, "part").withColumn("start", F.col("start") + F.col("part_start")).drop("part_start")
+    return shards.join(F.broadcast(starts), "part").withColumn("start", F.col("start") + F.col("part_start")).drop("part_start")
 
 
 def look_up(spark: SparkSession, path: str, keys: list[int]) -> dict[int, np.ndarray]:
