@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.tables import read_table
@@ -36,26 +36,20 @@ def fit_dictionaries(
     documents_per_language: int = 400,
     dictionary_bytes: int = 65_536,
 ) -> dict[str, bytes]:
-    """One dictionary per value of ``lang``, from at most ``documents_per_language`` texts each.
+    """One dictionary per value of ``lang``, from about ``documents_per_language`` texts each.
 
-    The texts are chosen by a hash of their id, so the choice does not depend on the order of the
-    rows. Rows without a text, an id or a language are not used. A table without labelled rows
-    gives no dictionaries, and every text is then undetermined.
+    The texts are those whose id has a hash below a bound, which is set by the number of texts of the language. So the
+    choice does not depend on the order of the rows, and no language is gathered anywhere. Rows without a text, an id or
+    a language are not used. A table without labelled rows gives no dictionaries, and every text is then undetermined.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col(id_column).isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(id_column), id_column)
-    chosen = [
-        row[0]
-        for row in known.select("lang", id_column)
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= documents_per_language)
-        .select(id_column)
-        .collect()
-    ]
+    chosen = F.lit(False)
+    for lang, n in known.groupBy("lang").count().collect():
+        bound = int(2**63 * min(2 * documents_per_language / n, 2)) - 2**63
+        chosen |= (F.col("lang") == lang) & (F.xxhash64(id_column) <= min(bound, 2**63 - 1))
     share = max(1, dictionary_bytes // 64)
     samples: dict[str, list[bytes]] = {}
-    texts = known.where(F.col(id_column).isin(chosen)).select("lang", id_column, "text") if chosen else known.limit(0)
-    for lang, _, text in sorted(texts.select("lang", id_column, F.substring("text", 1, 4 * share)).collect()):
+    for lang, _, text in sorted(known.where(chosen).select("lang", id_column, F.substring("text", 1, 4 * share)).collect()):
         samples.setdefault(lang, []).append(distinct_words(text).encode()[:share])
     return {lang: b" ".join(parts)[:dictionary_bytes] for lang, parts in sorted(samples.items())}
 
