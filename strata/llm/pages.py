@@ -20,6 +20,9 @@ from strata.tables import read_table
 #: A subtree is a template when it recurs on this share of a host's different pages, and on this many.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 10
 
+#: The pages of a host meet its templates in this many shares, since one host may hold a large part of all pages.
+HOST_SHARES = 64
+
 #: Elements that never belong to an article.
 OTHER_TAGS = frozenset(
     "aside button canvas dialog footer form head iframe input menu nav noscript object script select style svg template "
@@ -133,7 +136,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pd.Series([main_text(html or "", t) for html, t in zip(htmls, own, strict=True)], dtype=object)
 
     pages = pages.select("page_id", "url", "html")
-    sited = pages.withColumn("host", host_of(F.col("url"))).join(host_templates(pages), "host", "left")
+    shares = F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))
+    sited = (
+        pages.withColumn("host", host_of(F.col("url")))
+        .withColumn("share", F.pmod(F.xxhash64("page_id"), F.lit(HOST_SHARES)).cast("int"))
+        .join(host_templates(pages).withColumn("share", F.explode(shares)), ["host", "share"], "left")
+    )
     extracted = sited.select("page_id", "url", texts("html", "templates").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
