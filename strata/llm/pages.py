@@ -1,6 +1,6 @@
 """Main text of web pages, by removing what a site repeats.
 
-The elements of every page are hashed with their content and counted per host. What recurs on at least half of a
+The elements of every page are hashed with their content and counted per host. What recurs on nine tenths of a
 host's pages is its template and is deleted, whatever its markup. Of the rest, the article remains without the parts
 that their tags or names declare to be something else.
 """
@@ -18,7 +18,7 @@ from strata.llm.page_tree import INLINE, Element, read_page, subtree_hash
 from strata.tables import read_table
 
 #: A subtree is a template when it recurs on this share of a host's different pages, and on this many.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 10
+TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 10
 
 #: The pages of a host meet its templates in this many shares, since one host may hold a large part of all pages.
 HOST_SHARES = 64
@@ -61,7 +61,7 @@ def _may_be_template(element: Element) -> bool:
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``templates``, the hashes of the subtrees that recur on many of its pages.
 
-    Copies of a page count once. A host has few templates, since each one takes part in half of its pages.
+    Copies of a page count once. A host has few templates, since each one is on nearly all of its pages.
     """
 
     @F.pandas_udf("array<long>")
