@@ -16,23 +16,20 @@ The right-hand integers are small next to ``SS``, so the final double division l
 precision, even for values near 10^9 with a spread of 2 where ``SS/n - mean^2`` in doubles
 would give 0.
 
-Speed: decimal accumulators cost a big-number addition per row. ``partial_moments`` first
-accumulates in 64-bit integers with ``try_sum`` (NULL instead of wrapping or failing on
-overflow, whatever the session's ANSI setting) over squares taken only where they fit. Only groups whose sums
-overflowed are aggregated again with the decimal accumulators, so the result is exact either
-way and the common case runs at the speed of a plain long aggregate.
+Speed: decimal accumulators cost a big-number addition per row. Values and squares that fit in 64 bits
+are therefore cut into three limbs of 21 bits, whose sums stay in 64 bits for up to two million million
+rows per group, and only the finished sums are put together as decimals. Larger squares alone are summed as
+decimals. All of it is one aggregation over one scan.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BIG = "decimal(38,0)"
 _SQUARE_SAFE = 3_037_000_499
+LIMB_BITS = 21
 PARTIAL_COLUMNS = ["n", "total_sum", "total_sum_sq", "minimum", "maximum"]
 STATS_COLUMNS = ["n", "total_sum", "mean", "variance", "minimum", "maximum"]
 
@@ -50,53 +47,43 @@ def moment_aggs(value: str | Column) -> list[Column]:
     ]
 
 
-def _match(left: str, right: str, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])
+def _limb_sums(value: Column, name: str) -> list[Column]:
+    """Sums of the three limbs of a 64-bit value; the highest one carries the sign."""
+    mask = F.lit((1 << LIMB_BITS) - 1)
+    low, middle = value.bitwiseAND(mask), F.shiftright(value, LIMB_BITS).bitwiseAND(mask)
+    limbs = [low, middle, F.shiftright(value, 2 * LIMB_BITS)]
+    return [F.sum(limb).alias(f"{name}{place}") for place, limb in enumerate(limbs)]
 
 
-def partial_moments(
-    df: DataFrame, value: str, keys: list[str], fast: bool = True, redo_by: list[str] | None = None
-) -> DataFrame:
-    """Partial state ``keys + (n, total_sum, total_sum_sq, minimum, maximum)`` per group.
-
-    With ``fast`` the groups are aggregated with overflow-checked 64-bit sums first; the
-    small per-group result is kept (memory, spilling to disk; a lost block is recomputed
-    from its lineage), and groups that overflowed are recomputed with decimal accumulators
-    from the rows of those groups only. ``redo_by`` (a subset of ``keys``) coarsens that
-    selection: every group sharing those key values with an overflowed group is recomputed,
-    which keeps the row lookup on a few columns.
+def _joined(name: str) -> Column:
+    parts = [
+        (F.col(f"{name}{place}").cast("decimal(19,0)") * F.lit(str(1 << place * LIMB_BITS)).cast("decimal(14,0)")).cast(BIG)
+        for place in range(3)
+    ]
+    return (parts[0] + parts[1] + parts[2]).cast(BIG)
+
+
+def partial_moments(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """Partial state ``keys + (n, total_sum, total_sum_sq, minimum, maximum)`` per group, in one aggregation.
+
+    ``total_sum_sq`` is NULL when it needs more than 38 digits.
     """
-    if not fast:
-        return df.groupBy(*keys).agg(*moment_aggs(value))
-    by = list(keys) if redo_by is None else list(redo_by)
     v = F.col(value).cast("long")
-    # x * x fits in 64 bits exactly when |x| <= floor(sqrt(2^63 - 1)); testing the range
-    # avoids an overflow exception per row for series of large values.
-    fits = (v >= F.lit(-_SQUARE_SAFE)) & (v <= F.lit(_SQUARE_SAFE))
-    sq = F.when(fits, v * v)
-    quick = df.groupBy(*keys).agg(
+    # x * x fits in 64 bits exactly when |x| <= floor(sqrt(2^63 - 1)).
+    fits = v.between(-_SQUARE_SAFE, _SQUARE_SAFE)
+    large = v.cast("decimal(19,0)")
+    summed = df.groupBy(*keys).agg(
         F.count(v).alias("n"),
-        F.try_sum(v).alias("_s"),
-        F.try_sum(sq).alias("_ss"),
-        F.count_if(v.isNotNull() & sq.isNull()).alias("_bad"),
+        *_limb_sums(v, "_s"),
+        *_limb_sums(F.when(fits, v * v).otherwise(F.when(v.isNotNull(), F.lit(0))), "_q"),
+        F.try_sum(F.when(~fits, (large * large).cast(BIG))).alias("_large"),
+        F.count_if(~fits).alias("_n_large"),
         F.min(value).alias("minimum"),
         F.max(value).alias("maximum"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    overflow = (F.col("n") > 0) & (F.col("_s").isNull() | F.col("_ss").isNull() | (F.col("_bad") > 0))
-    exact_cols = [
-        F.col("_s").cast(BIG).alias("total_sum"), F.col("_ss").cast(BIG).alias("total_sum_sq"),
-    ]
-    redo_keys = quick.where(overflow).select(*by).distinct()
-    if redo_keys.isEmpty():
-        return quick.select(*keys, "n", *exact_cols, "minimum", "maximum")
-    if not by:
-        return df.groupBy(*keys).agg(*moment_aggs(value))
-    r = redo_keys.alias("_r")
-    good = quick.alias("_q").join(r, _match("_q", "_r", by), "left_anti")
-    rows = df.alias("_d").join(r, _match("_d", "_r", by), "left_semi")
-    return good.select(*keys, "n", *exact_cols, "minimum", "maximum").unionByName(
-        rows.groupBy(*keys).agg(*moment_aggs(value))
     )
+    large_squares = F.when(F.col("_n_large") == 0, F.lit(0).cast(BIG)).otherwise(F.col("_large"))
+    squares = F.try_add(_joined("_q"), large_squares).cast(BIG)
+    return summed.select(*keys, "n", _joined("_s").alias("total_sum"), squares.alias("total_sum_sq"), "minimum", "maximum")
 
 
 def merge_aggs() -> list[Column]:
@@ -136,7 +123,7 @@ def finish(partials: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def exact_stats(
-    df: DataFrame, value: str, keys: list[str] | None = None, fast: bool = True, strict: bool = False
+    df: DataFrame, value: str, keys: list[str] | None = None, strict: bool = False
 ) -> DataFrame:
     """Exact statistics of a whole-number column, per group of ``keys`` (or overall).
 
@@ -146,7 +133,7 @@ def exact_stats(
     keys = keys or []
     if strict and df.where(F.col(value).isNotNull()).isEmpty():
         raise ValueError("no values to summarise")
-    return finish(partial_moments(df, value, keys, fast), keys)
+    return finish(partial_moments(df, value, keys), keys)
 
 
 def merge_partials(partials: DataFrame, keys: list[str], strict: bool = False) -> DataFrame:

@@ -35,15 +35,13 @@ def ordinal_within(
     name: str = "ordinal",
     size_name: str | None = None,
     partitions: int | None = None,
-    broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """Add ``name``: the row's 0-based rank within its group by ``order_cols``.
 
     With ``size_name`` also add the group's row count. ``partitions`` fixes the number of
     range partitions; by default it is ``spark.sql.shuffle.partitions``, which adaptive
-    execution may reduce for a small input. The per-(partition, group) table is broadcast
-    when it has at most ``broadcast_rows`` rows (about 10 MB, like Spark's own broadcast
-    threshold); a larger one is joined with a shuffle.
+    execution may reduce for a small input. How the small
+    per-(partition, group) table is joined back is left to Spark.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -66,8 +64,6 @@ def ordinal_within(
     if size_name:
         starts = starts.withColumn("_size", F.sum("_cnt").over(Window.partitionBy(*group_cols)))
     starts = starts.drop("_cnt").checkpoint(eager=True)
-    if starts.count() <= broadcast_rows:
-        starts = F.broadcast(starts)
     s = starts.alias("_s")
     r = ranged.alias("_r")
     cond = reduce(

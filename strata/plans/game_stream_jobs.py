@@ -2,14 +2,12 @@
 
 The stream reads the folder's ``game_messages`` table as a file topic from the earliest
 offset, runs until all available input is consumed and leaves its sinks in a fresh folder
-below the checkpoint root. Within one Spark application the sinks of a completed run are
-reused by the reports that read them, instead of running the stream once per report.
+below the checkpoint root. Every report runs the stream over the messages as they are now; to read
+several reports from one run, call ``ingest`` once and pass its sinks' tables on.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import game_feed
@@ -22,9 +20,7 @@ from strata.streaming.game_stream import (
     run_stream,
 )
 from strata.tables import read_table, table_path
-from strata.workspace import fresh_folder, is_directory, local_path
-
-_COMPLETED: dict[tuple[str, str, str], StreamSinks] = {}
+from strata.workspace import fresh_folder, is_directory
 
 
 def message_topic(spark: SparkSession, root: str, name: str = "game_messages") -> Topic:
@@ -38,12 +34,8 @@ def message_topic(spark: SparkSession, root: str, name: str = "game_messages") -
 
 def ingest(spark: SparkSession, root: str, mode: str = "game") -> StreamSinks:
     """Run the stream job over the folder's messages until all are consumed."""
-    key = (spark.sparkContext.applicationId, os.path.realpath(local_path(root)), mode)
-    if key in _COMPLETED:
-        return _COMPLETED[key]
     sinks = StreamSinks(fresh_folder(spark, f"stream-{mode}"))
     run_stream(spark, message_topic(spark, root), sinks, mode=mode)
-    _COMPLETED[key] = sinks
     return sinks
 
 

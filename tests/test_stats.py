@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.moments import exact_stats
+from strata.operators.moments import exact_stats, partial_moments
 from strata.operators.ordinal import ordinal_within
 from strata.plans import stats
 from tests.oracle import assert_same, duck
@@ -102,18 +102,32 @@ def test_seeded_series_is_reproducible_and_uniform(spark):
     assert agg[0] >= -100000 and agg[1] < 100000 and agg[2] == 1_001_000
 
 
-def test_fast_and_decimal_paths_agree_with_overflowing_groups(spark):
+def test_sums_and_squares_beyond_64_bits_are_exact(spark):
     # Group 1 overflows 64-bit squares, group 2 overflows the 64-bit sum, group 3 fits.
     rows = [(1, 3_000_000_000 + i) for i in range(5)] + [(2, 2**62), (2, 2**62), (2, 2**62)] + \
         [(3, i - 50) for i in range(100)] + [(4, None)]
     df = spark.createDataFrame(rows, "g long, value long")
-    fast = {r.g: r for r in exact_stats(df, "value", ["g"]).collect()}
-    slow = {r.g: r for r in exact_stats(df, "value", ["g"], fast=False).collect()}
-    assert fast.keys() == slow.keys() == {1, 2, 3, 4}
-    for g in fast:
-        assert fast[g] == slow[g]
-    assert int(fast[2].total_sum) == 3 * 2**62
-    assert fast[4].n == 0 and fast[4].total_sum is None
+    got = {r.g: r for r in partial_moments(df, "value", ["g"]).collect()}
+    assert got.keys() == {1, 2, 3, 4}
+    for g in (1, 2, 3):
+        values = [v for group, v in rows if group == g]
+        assert (got[g].n, int(got[g].total_sum), int(got[g].total_sum_sq)) == (len(values), sum(values), sum(v * v for v in values))
+    assert got[4].n == 0 and got[4].total_sum is None
+
+
+def test_sum_stays_exact_where_squares_need_more_than_38_digits(spark):
+    values = [9_000_000_000_000_000_000 + i for i in range(3)]
+    row = exact_stats(spark.createDataFrame([(v,) for v in values], "value long"), "value").first()
+    assert (row.n, int(row.total_sum), row.maximum) == (3, sum(values), values[-1]) and row.variance is None
+
+
+def test_statistics_follow_a_replaced_file(spark, tmp_path):
+    path = str(tmp_path / "int_values.parquet")
+    for values in ([1, 2, 3], [1, 2, 3, 10]):
+        rows = spark.createDataFrame([(1, i, v) for i, v in enumerate(values)], "series_id long, pos long, value long")
+        rows.write.mode("overwrite").parquet(path)
+        row = stats.run_series_stats(spark, str(tmp_path)).first()
+        assert (row.n, int(row.total_sum)) == (len(values), sum(values))
 
 
 def test_seeded_series_stats_counts_every_position(spark):
@@ -125,10 +139,10 @@ def test_seeded_series_stats_counts_every_position(spark):
     assert int(got[(50_000, 1)].total_sum) == direct
 
 
-def test_ordinal_without_broadcast_gives_same_ranks(spark):
+def test_ordinal_over_several_ranges(spark):
     rows = [(g, p, p) for g in range(30) for p in range(g * 7)]
     df = spark.createDataFrame(rows, "g long, pos long, v long")
-    small = ordinal_within(df, ["g"], ["pos"], "rk", partitions=5, broadcast_rows=0)
+    small = ordinal_within(df, ["g"], ["pos"], "rk", partitions=5)
     assert small.count() == len(rows) and small.where(F.col("rk") != F.col("v")).count() == 0
 
 
@@ -156,13 +170,3 @@ def test_strict_mode_rejects_empty_input(spark):
     )
     with pytest.raises(ValueError):
         merge_partials(no_parts, ["series_id"], strict=True)
-
-
-def test_coarse_redo_matches_decimal_path(spark):
-    from strata.operators.moments import partial_moments
-
-    rows = [(1, c, 3_000_000_000 + c) for c in range(4)] + [(1, 9, 1)] + [(2, c, c) for c in range(5)]
-    df = spark.createDataFrame(rows, "s long, c long, value long")
-    fast = sorted(tuple(r) for r in partial_moments(df, "value", ["s", "c"], redo_by=["s"]).collect())
-    slow = sorted(tuple(r) for r in partial_moments(df, "value", ["s", "c"], fast=False).collect())
-    assert fast == slow and len(fast) == 10
