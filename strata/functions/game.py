@@ -19,9 +19,6 @@ _DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer, optionally followed by a dot and digits (the fraction is dropped).
 _INTEGER_WITH_FRACTION = r"^[+-]?[0-9]+([.][0-9]+)?$"
 
-_CORRUPT = "_corrupt_record"
-_PAYLOAD_WITH_CORRUPT = T.StructType(GAME_PAYLOAD.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -100,9 +97,25 @@ def decode_game_json(value) -> Column:
     an object, every field is NULL.
     """
     text = _col(value).cast("string")
-    parsed = F.from_json(text, _PAYLOAD_WITH_CORRUPT, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    readable = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    return F.struct(*[F.when(readable, parsed[f]).alias(f) for f in GAME_FIELDS])
+    parsed = _single_object(text)
+    # Quoting the bare numbers keeps them as written; nested values are taken from the original text.
+    written = _single_object(F.regexp_replace(text, _BARE_NUMBER, '$1"$2"'))
+    has_number = F.regexp_like(text, F.lit(r'":\s*-?[0-9]'))
+    readable = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & parsed.isNotNull()
+    as_written = lambda f: F.when(has_number & ~F.substring(parsed[f], 1, 1).isin("[", "{"), written[f]).otherwise(parsed[f])
+    return F.struct(*[F.when(readable, as_written(f)).alias(f) for f in GAME_FIELDS])
+
+
+#: A number outside strings, after what lies between it and the number before.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*)'
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
+def _single_object(text: Column) -> Column:
+    """The text's fields if it is exactly one JSON object, else NULL. Read as a list, anything after the object shows."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(GAME_PAYLOAD), _STRICT_JSON)
+    return F.when((F.size(listed) == 1) & F.ltrim(text).startswith("{"), F.get(listed, F.lit(0)))
 
 
 def encode_game_json(*fields: str) -> Column:

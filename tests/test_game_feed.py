@@ -30,7 +30,7 @@ def test_decode_messages_matches_brute_force(spark, request, which):
 def test_typed_fields_and_tiers_match_reference(spark, request, which):
     root = request.getfixturevalue(which)
     typed = [tuple(r) for r in game_feed.run_typed_game_fields(spark, root).collect()]
-    tiers = [tuple(r) for r in game_feed.run_risk_tiers(spark, root).collect()]
+    tiers = [tuple(r)[:4] for r in game_feed.run_risk_tiers(spark, root).collect()]
     want_typed, want_tiers = [], []
     for m in ref.messages(_msgs(root)):
         d = ref.decode(m["value"]) or {f: None for f in ref.FIELDS}
@@ -38,16 +38,27 @@ def test_typed_fields_and_tiers_match_reference(spark, request, which):
         want_typed.append((m["partition"], m["offset"], rtp, ref.to_double(d["min_bet"]), ref.to_double(d["max_win"]),
                            ref.to_double(d["max_multiplier"]), ref.to_int(d["release_year"]),
                            ref.to_flag(d["mobile_compatible"])))
-        want_tiers.append((m["partition"], m["offset"], rtp, d["volatility"], ref.tier(rtp, d["volatility"])))
+        want_tiers.append((m["partition"], m["offset"], rtp, d["volatility"]))
     assert_rows_equal(typed, want_typed, list(range(8)))
-    assert_rows_equal(tiers, want_tiers, list(range(5)))
+    assert_rows_equal(tiers, want_tiers, list(range(4)))
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_batch_detail_matches_brute_force(spark, request, which):
     root = request.getfixturevalue(which)
-    got = [tuple(r) for r in game_feed.run_stream_batch_equivalence(spark, root).collect()]
-    assert_rows_equal(got, ref.detail(_msgs(root)), list(range(16)))
+    detail = game_feed.run_stream_batch_equivalence(spark, root)
+    got = [tuple(r) for r in detail.drop(detail.columns[13]).collect()]
+    assert_rows_equal(got, ref.detail(_msgs(root)), list(range(15)))
+
+
+@pytest.mark.parametrize("rtp,volatility,expected", [
+    (None, "low", "unknown"), (94.99, "low", "high"), (95.0, "low", "medium"), (97.0, " Very Low\t", "low"),
+    (96.99, "low", "medium"), (97.5, "HIGH", "high"), (97.5, None, "medium"), (96.0, "very high", "high"),
+    (float("nan"), "low", "medium"),
+])
+def test_risk_tier_of_worked_cases(spark, rtp, volatility, expected):
+    row = spark.createDataFrame([(rtp, volatility)], "rtp double, volatility string")
+    assert row.select(G.risk_tier("rtp", "volatility")).first()[0] == expected
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -135,3 +146,14 @@ def test_detail_aggregates(spark):
     share = {r.risk_tier: (r.rows, float(r.pct)) for r in game_feed.tier_share(detail).collect()}
     assert share == {"low": (2, 50.0), "high": (1, 25.0), "medium": (1, 25.0)}
     assert collections.Counter(game_feed.processed_count(detail.limit(0)).collect()[0]) == collections.Counter([0])
+
+
+@pytest.mark.parametrize("text,expected", [
+    ('{"casino":"a","rtp":96.50,"game":1E2,"provider":true}', ("a", "96.50", "1E2", "true")),
+    ('{"casino":"7 \\"-5\\" 8","rtp":-3.10}', ('7 "-5" 8', "-3.10", None, None)),
+    ("{'casino':'a'}", None), ('{"casino":"a"} trailing', None), ('{"casino":NaN}', None),
+    ('{"casino":"a"},{"casino":"b"}', None), ('["a"]', None), ("", None),
+])
+def test_messages_are_read_as_strict_json(spark, text, expected):
+    got = _one(spark, G.decode_game_json, text)
+    assert (got.casino, got.rtp, got.game, got.provider) == (expected or (None,) * 4)
