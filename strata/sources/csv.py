@@ -1,8 +1,7 @@
 """CSV exports: read back as text rows, load into declared types, or expose as a table.
 
-Files are read with ``multiLine`` off by default so Spark can split large files across
-tasks; pass ``multi_line=True`` for exports whose quoted fields hold line breaks (such a
-file is then read by one task, so write such exports as many files).
+Quoted fields may hold line breaks, so each file is read by one task: write large exports as many
+files. Pass ``multi_line=False`` for files without such breaks, which Spark can then split.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ def read_csv_strings(
     spark: SparkSession,
     path: str,
     expected_header: list[str],
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """All-text rows under the header's names; empty fields and missing trailing fields are NULL.
 
@@ -45,7 +44,7 @@ def load_csv_typed(
     spark: SparkSession,
     path: str,
     schema: T.StructType | str,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Load an export by column position into a declared schema, skipping its header.
 
@@ -68,5 +67,5 @@ def declare_csv_table(spark: SparkSession, table: str, ddl: str, path: str) -> N
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
         f"CREATE TABLE {table} ({ddl}) USING csv "
-        f"OPTIONS (path '{path}', header 'true', escape '\"', nullValue '{_UNUSED_NULL_MARKER}', mode 'FAILFAST')"
+        f"OPTIONS (path '{path}', header 'true', escape '\"', multiLine 'true', nullValue '{_UNUSED_NULL_MARKER}', mode 'FAILFAST')"
     )

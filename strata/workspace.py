@@ -22,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoint-"))
         current = sc.getCheckpointDir()

@@ -77,3 +77,11 @@ def test_kafka_topic_options():
     opts = t._kafka_options()
     assert opts["subscribe"] == "game-feed" and opts["startingOffsets"] == "earliest"
     assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["maxOffsetsPerTrigger"] == "1000"
+
+
+def test_quoted_line_breaks_stay_in_their_field(spark, tmp_path):
+    path = tmp_path / "lines.csv"
+    path.write_text('a,b\n"one\ntwo",1\nthree,2\n')
+    want = [("one\ntwo", "1"), ("three", "2")]
+    assert [tuple(r) for r in read_csv_strings(spark, str(path), ["a", "b"]).collect()] == want
+    assert [tuple(r) for r in load_csv_typed(spark, str(path), "a string, b string").collect()] == want
