@@ -195,31 +195,6 @@ SELECT a.account, a.subsidiary_of, COALESCE(a.subsidiary_of, a.account) AS group
 FROM accounts a
 """
 
-DEAL_FUNNEL_SQL = """
-SELECT o.deal_stage, count(*) AS deals, CAST(sum(o.close_value) AS DECIMAL(24,2)) AS total_value
-FROM opportunities o JOIN accounts a ON a.account = o.account
-GROUP BY o.deal_stage
-"""
-
-OFFICE_SERIES_COUNTS_SQL = """
-SELECT t.regional_office, p.series, count(*) AS deals
-FROM opportunities o
-JOIN products p ON p.product = o.product
-JOIN sales_teams t ON t.sales_agent = o.sales_agent
-GROUP BY t.regional_office, p.series
-"""
-
-GROUP_REVENUE_SQL = """
-SELECT COALESCE(a.subsidiary_of, a.account) AS group_name,
-       count(DISTINCT o.opportunity_id) AS deals,
-       CAST(sum(o.close_value) AS DECIMAL(24,2)) AS revenue
-FROM opportunities o JOIN accounts a ON a.account = o.account
-WHERE o.deal_stage = 'Won'
-GROUP BY 1
-"""
-
-TOP_ACCOUNT_GROUPS_SQL = GROUP_REVENUE_SQL + "ORDER BY revenue DESC NULLS LAST, group_name LIMIT 20\n"
-
 DEAL_STAR_JOIN_SQL = """
 SELECT o.opportunity_id, o.deal_stage, o.close_value, o.product, p.series, p.sales_price,
        o.sales_agent, t.manager, t.regional_office

@@ -325,15 +325,6 @@ UNION ALL SELECT 'sales_agent', o.sales_agent, count(*) FROM opportunities o
 
 INSERT_SELECT_LOAD_SQL = "SELECT * FROM opportunities"
 
-REPORTS_AFTER_REKEY_SQL = (
-    "WITH f AS (" + crm.DEAL_FUNNEL_SQL + "), o AS (" + crm.OFFICE_SERIES_COUNTS_SQL + "), t AS ("
-    + crm.TOP_ACCOUNT_GROUPS_SQL + """)
-SELECT 'funnel' AS report, deal_stage AS group_key, deals, total_value AS value FROM f
-UNION ALL SELECT 'office_series', regional_office || '/' || series, deals, CAST(NULL AS DECIMAL(24,2)) FROM o
-UNION ALL SELECT 'top_groups', group_name, deals, revenue FROM t
-"""
-)
-
 BUCKETED_TABLES_SQL = """
 SELECT 'accounts' AS table_name, 'account' AS placement_key, 4 AS buckets, count(*) AS rows FROM accounts
 UNION ALL SELECT 'products', 'product', 4, count(*) FROM products

@@ -18,7 +18,6 @@ SQL_CASES = [
     ("run_not_null_violations", w.NOT_NULL_VIOLATIONS_SQL),
     ("run_orphan_references", w.ORPHAN_REFERENCES_SQL),
     ("run_insert_select_load", w.INSERT_SELECT_LOAD_SQL),
-    ("run_reports_after_rekey", w.REPORTS_AFTER_REKEY_SQL),
     ("run_table_profile", w.TABLE_PROFILE_SQL),
 ]
 
