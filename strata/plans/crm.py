@@ -33,14 +33,15 @@ def account_groups(accounts: DataFrame) -> DataFrame:
     false when it equals none and NULL when there is no parent.
     """
     listed = accounts.select(F.col("account").alias("_parent")).distinct().withColumn("_listed", F.lit(True))
-    joined = accounts.select("account", "subsidiary_of").join(
+    companies = accounts.select("account", "subsidiary_of")
+    # Most companies have no parent; as NULL keys they would all meet in one task of the join.
+    subsidiaries = companies.where("subsidiary_of IS NOT NULL").join(
         listed, F.col("subsidiary_of") == F.col("_parent"), "left"
     )
-    return joined.select(
-        "account",
-        "subsidiary_of",
-        parent_or_self().alias("group_name"),
-        F.when(F.col("subsidiary_of").isNotNull(), F.coalesce(F.col("_listed"), F.lit(False))).alias("parent_listed"),
+    return (
+        subsidiaries.select("account", "subsidiary_of", F.coalesce("_listed", F.lit(False)).alias("parent_listed"))
+        .union(companies.where("subsidiary_of IS NULL").withColumn("parent_listed", F.lit(None).cast("boolean")))
+        .select("account", "subsidiary_of", parent_or_self().alias("group_name"), "parent_listed")
     )
 
 
