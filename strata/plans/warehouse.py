@@ -245,12 +245,26 @@ def run_orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return orphan_deal_references(_crm_inputs(spark, root))
 
 
-def run_bucket_distribution(spark: SparkSession, root: str, table: str = "opportunities", key: str = "opportunity_id") -> DataFrame:
-    return bucket_distribution(read_table(spark, root, table), key, DEFAULT_BUCKETS)
+def _per_candidate(spark: SparkSession, root: str, candidates: dict[str, str], measure) -> DataFrame:
+    """``measure(table, key)`` of every table and candidate key, in one result that names both."""
+    parts = [
+        measure(read_table(spark, root, table), key).select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "*")
+        for table, key in candidates.items()
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def run_bucket_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per bucket of the deals and the accounts when each is placed by its own key."""
+    candidates = {"opportunities": "opportunity_id", "accounts": "account"}
+    return _per_candidate(spark, root, candidates, lambda df, key: bucket_distribution(df, key, DEFAULT_BUCKETS))
 
 
-def run_skew_ratio(spark: SparkSession, root: str, table: str = "opportunities", key: str = "opportunity_id") -> DataFrame:
-    return skew_ratio(bucket_distribution(read_table(spark, root, table), key, DEFAULT_BUCKETS), DEFAULT_BUCKETS)
+def run_skew_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Bucket skew of the deals and accounts placed by their keys, and of the agents placed by office."""
+    candidates = {"opportunities": "opportunity_id", "accounts": "account", "sales_teams": "regional_office"}
+    skew = lambda df, key: skew_ratio(bucket_distribution(df, key, DEFAULT_BUCKETS), DEFAULT_BUCKETS)
+    return _per_candidate(spark, root, candidates, skew)
 
 
 def run_layout_skew_survey(spark: SparkSession, root: str) -> DataFrame:

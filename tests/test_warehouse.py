@@ -82,13 +82,13 @@ def _half_up(x: Fraction, places: int) -> Decimal:
 def test_bucket_distribution_and_skew(spark, request, which):
     root = request.getfixturevalue(which)
     opps = spark.read.parquet(os.path.join(root, "opportunities.parquet"))
-    dist = {r.bucket: r for r in w.run_bucket_distribution(spark, root).collect()}
+    dist = {r.bucket: r for r in w.run_bucket_distribution(spark, root).where("table_name = 'opportunities'").collect()}
     total = opps.count()
     assert sum(r.rows_cnt for r in dist.values()) == total
     for r in dist.values():
         assert 0 <= r.bucket < 4
         assert r.pct == _half_up(Fraction(100 * r.rows_cnt, total), 2)
-    skew = w.run_skew_ratio(spark, root).collect()[0]
+    skew = w.run_skew_ratio(spark, root).where("table_name = 'opportunities'").first()
     counts = [r.rows_cnt for r in dist.values()]
     assert skew.skew_ratio == _half_up(Fraction(max(counts), min(counts)), 6)
     assert skew.empty_buckets == 4 - len(counts)
