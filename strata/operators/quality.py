@@ -81,43 +81,20 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
     Minimum and maximum follow the column's own order (numbers numerically, dates by time,
     text by UTF-8 bytes) and are written as text: decimals with two places, dates as
-    YYYY-MM-DD. One aggregation per table computes every column's figures.
+    YYYY-MM-DD. Each column is read alone and counted by value; all its figures follow from those counts.
     """
-    parts = []
-    for name, df in tables.items():
-        cols = df.columns
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(cols):
-            aggs += [
-                F.count(c).alias(f"_nn{i}"),
-                F.count_distinct(c).alias(f"_d{i}"),
-                F.min(c).alias(f"_lo{i}"),
-                F.max(c).alias(f"_hi{i}"),
-            ]
-        stats = df.agg(*aggs)
-        columns = []
-        for i, c in enumerate(cols):
-            lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-            if df.schema[c].dataType.simpleString().startswith("decimal"):
-                lo, hi = lo.cast("decimal(38,2)"), hi.cast("decimal(38,2)")
-            columns.append(
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-                    F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
-                    lo.cast("string").alias("min_value"),
-                    hi.cast("string").alias("max_value"),
-                )
-            )
-        parts.append(
-            stats.select(F.col("_rows").alias("row_count"), F.explode(F.array(*columns)).alias("_p")).select(
-                F.lit(name).alias("table_name"),
-                "_p.column_name",
-                F.col("row_count").cast("bigint").alias("row_count"),
-                F.col("_p.null_count").cast("bigint").alias("null_count"),
-                "_p.distinct_count",
-                "_p.min_value",
-                "_p.max_value",
-            )
-        )
-    return _union(parts)
+    return _union([_column_profile(name, df, column) for name, df in tables.items() for column in df.columns])
+
+
+def _column_profile(table: str, df: DataFrame, column: str) -> DataFrame:
+    value, n = F.col("value"), F.col("n")
+    counts = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    decimal = df.schema[column].dataType.typeName() == "decimal"
+    text = lambda bound: (bound.cast("decimal(38,2)") if decimal else bound).cast("string")
+    return counts.agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        text(F.min(value)).alias("min_value"),
+        text(F.max(value)).alias("max_value"),
+    ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")

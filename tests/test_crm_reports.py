@@ -9,6 +9,8 @@ CASES = [
     ("run_deal_star_join", crm.DEAL_STAR_JOIN_SQL),
     ("run_deals_with_accounts", crm.DEALS_WITH_ACCOUNTS_SQL),
     ("run_deal_stage_share", crm.DEAL_STAGE_SHARE_SQL),
+    ("run_ownership_revenue", crm.OWNERSHIP_REVENUE_SQL),
+    ("run_agent_quarter_scorecard", crm.AGENT_QUARTER_SCORECARD_SQL),
 ]
 
 
@@ -55,3 +57,16 @@ def test_group_revenue_edge_cases(spark):
     assert got["D"] == (1, None)
     top = crm.top_account_groups(opps, accounts).collect()
     assert [r.group_name for r in top] == ["A", "B", "D"]
+
+
+def test_ownership_revenue_of_chains_and_circles(spark):
+    # C belongs to B and B to A; X and Y own each other; Z owns itself.
+    accounts = spark.createDataFrame(
+        [("B", "A"), ("C", "B"), ("C", "B"), ("X", "Y"), ("Y", "X"), ("Z", "Z"), (None, None)], "account string, subsidiary_of string"
+    )
+    deals = spark.createDataFrame(
+        [("1", "C", "Won", 5), ("1", "C", "Won", 5), ("2", "A", "Won", 1), ("3", "Y", "Won", None), ("4", "Z", "won", 9)],
+        "opportunity_id string, account string, deal_stage string, close_value int",
+    ).withColumn("close_value", F.col("close_value").cast("decimal(14,2)"))
+    found = {tuple(row) for row in crm.ownership_revenue(deals, accounts).collect()}
+    assert found == {("A", 3, 2, 11), ("X", 2, 1, None), ("Z", 1, 0, None)}
