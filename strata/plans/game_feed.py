@@ -201,11 +201,14 @@ def catalog_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """The game CSV file as catalog rows: ``line_no`` (the header is line 1) and the 20 fields.
 
     The file must start with the 20-field header (else ``MissingHeader``); empty fields are
-    NULL. Lines are numbered in file order: the scan's row ids follow the file, and
-    ``ordinal_within`` turns them into dense positions without gathering the file in one task.
+    NULL. A folder of files counts as one file, in the order of their names. Lines are numbered in file order:
+    the scan's row ids follow each file, and ``ordinal_within`` turns them into dense positions without
+    gathering the rows in one task.
     """
-    rows = read_csv_strings(spark, path, GAME_FIELDS).withColumn("_order", F.monotonically_increasing_id())
-    numbered = ordinal_within(rows, [], ["_order"], "_rank")
+    rows = read_csv_strings(spark, path, GAME_FIELDS).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_order")
+    )
+    numbered = ordinal_within(rows, [], ["_file", "_order"], "_rank")
     return numbered.select((F.col("_rank") + F.lit(2)).alias("line_no"), *GAME_FIELDS)
 
 

@@ -84,9 +84,9 @@ def run_message_source_scan(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_raw(spark).select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def run_catalog_publish(spark: SparkSession, root: str, cycles: int = 1) -> DataFrame:
-    """Publish the catalog's messages to a fresh file topic and return them."""
-    messages = game_feed.catalog_messages(read_table(spark, root, "game_catalog"), cycles=cycles)
+def publish_catalog_file(spark: SparkSession, path: str, cycles: int = 1) -> DataFrame:
+    """Publish the messages of a catalog CSV file to a fresh file topic and return them; without its header it fails."""
+    messages = game_feed.catalog_messages(game_feed.catalog_from_csv(spark, path), cycles=cycles)
     publish(messages, Topic(kind="files", path=fresh_folder(spark, "topic")))
     return messages
 

@@ -8,7 +8,6 @@ CASES = [
     (game_stream_jobs.run_committed_offsets, game_stream_jobs.COMMITTED_OFFSETS_SQL),
     (game_stream_jobs.run_message_source_scan, game_stream_jobs.MESSAGE_SOURCE_SCAN_SQL),
     (game_stream_jobs.run_detail_surrogate_ids, game_stream_jobs.DETAIL_SURROGATE_IDS_SQL),
-    (game_stream_jobs.run_catalog_publish, game_stream_jobs.CATALOG_PUBLISH_SQL),
     (warehouse.run_bucketed_tables, warehouse.BUCKETED_TABLES_SQL),
     (warehouse.run_warehouse_rekey, warehouse.WAREHOUSE_REKEY_SQL),
 ]
