@@ -1,13 +1,15 @@
 """Near-duplicate documents by consistent weighted sampling over TF-IDF shingles.
 
-1. The share of documents that hold a shingle gives its weight, so that passages which many
-   documents share count little.
+1. The share of different texts that hold a shingle gives its weight, so that passages which many
+   texts share count little.
 2. Improved consistent weighted sampling draws samples of each document's weighted shingles. Two
    documents draw the same sample with a probability equal to their weighted Jaccard similarity.
+   As many samples are drawn of the plain set of shingles, whose similarity does not depend on
+   how many other documents are like the two.
 3. Documents that agree in a whole band of samples are candidates. Those whose samples agree often
    enough form loose groups.
-4. Within each loose group the weighted Jaccard similarity is computed in full, and the pairs that
-   reach the threshold are linked. The connected documents are one class.
+4. Within each loose group both Jaccard similarities are computed in full, and the pairs of which
+   either reaches the threshold are linked. The connected documents are one class.
 
 Exact copies stand behind one representative from step 3 on. Groups of any size are dealt out in
 blocks: every two blocks of a group meet in one task, which returns only the links that hold its
@@ -35,8 +37,8 @@ SIMILARITY = 0.8
 #: the same small share to all of them at every corpus size and leaves frequent shingles apart.
 SHARE_CELLS = 1 << 18
 
-#: Samples per document, and how many of them make a band: at similarity 0.8, two documents
-#: agree in no band with probability 0.0002.
+#: Samples of each kind per document, and how many of them make a band: at similarity 0.8, two
+#: documents agree in no band with probability 0.0002.
 SAMPLES, BAND = 64, 4
 
 #: Two documents whose samples agree less often than this are not compared: four standard
@@ -47,7 +49,7 @@ BLOCK = 512
 
 
 def shingle_shares(documents: DataFrame) -> np.ndarray:
-    """For each cell the share of all documents that hold one of its shingles."""
+    """For each cell the share of all different texts that hold one of its shingles."""
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, rows = np.zeros(SHARE_CELLS, "i8"), 0
@@ -59,7 +61,8 @@ def shingle_shares(documents: DataFrame) -> np.ndarray:
         used = np.flatnonzero(held)
         yield pd.DataFrame({"cell": np.append(used, -1), "n": np.append(held[used], rows)})
 
-    held = documents.select(word_codes(F.col("text")).alias("codes")).mapInPandas(counts, "cell long, n long")
+    texts = documents.groupBy(F.md5("text")).agg(F.first("text").alias("text"))
+    held = texts.select(word_codes(F.col("text")).alias("codes")).mapInPandas(counts, "cell long, n long")
     found = held.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     shares, total = np.zeros(SHARE_CELLS), found.loc[found["cell"] < 0, "n"].sum()
     cells = found[found["cell"] >= 0]
@@ -124,14 +127,28 @@ class WeightedSampler:
         return codes
 
 
+def plain_samples(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """For each factor the smallest hash of the distinct shingles, which pass in slices as for weighted samples."""
+    lowest = np.full(len(factors), np.iinfo("u8").max, "u8")
+    for low in range(0, len(shingles), WeightedSampler.WIDTH):
+        mixed = shingles[low : low + WeightedSampler.WIDTH] * factors[:, None]
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= factors[::-1, None]
+        np.minimum(lowest, mixed.min(axis=1), out=lowest)
+    return lowest * factors
+
+
 def sampled_documents(documents: DataFrame, shares: np.ndarray) -> DataFrame:
-    """Per document 16 bits of each sample, and one key per band. A text without words has neither."""
+    """Per document 8 bits of each sample, the weighted ones first, and one key per band. A text without words has neither.
+
+    Equal samples have equal bits. Others agree by chance once in 256 times, which only adds pairs to compare in full.
+    """
     weights = documents.sparkSession.sparkContext.broadcast(shares)
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampler = WeightedSampler()
         mixers = sampler.factors[:BAND]
-        number = np.arange(SAMPLES // BAND, dtype="u8")
+        number = np.arange(2 * SAMPLES // BAND, dtype="u8")
         for batch in batches:
             samples, bands = [], []
             for words in batch["codes"]:
@@ -140,8 +157,8 @@ def sampled_documents(documents: DataFrame, shares: np.ndarray) -> DataFrame:
                     samples.append(b"")
                     bands.append(np.zeros(0, "i8"))
                     continue
-                codes = sampler.draw(shingles, times * weight)
-                samples.append((codes >> np.uint64(40)).astype("u2").tobytes())
+                codes = np.append(sampler.draw(shingles, times * weight), plain_samples(shingles, sampler.factors))
+                samples.append((codes >> np.uint64(40)).astype("u1").tobytes())
                 keys = (codes.reshape(-1, BAND) * mixers).sum(axis=1, dtype="u8") * sampler.factors[-1] + number
                 bands.append(keys.view("i8"))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "samples": samples, "bands": bands})
@@ -216,33 +233,39 @@ def whole_groups(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.
 
 def agreeing_samples(samples: list[bytes]) -> np.ndarray:
     """Which documents share enough samples to be worth a full comparison."""
-    codes = np.frombuffer(b"".join(samples), "u2").reshape(len(samples), SAMPLES)
+    codes = np.frombuffer(b"".join(samples), "u1").reshape(len(samples), SAMPLES)
     enough = (SIMILARITY - LOOSE_MARGIN) * SAMPLES
     return np.stack([(codes == own).sum(axis=1) >= enough for own in codes])
 
 
 def similar_texts(shares: np.ndarray) -> Callable[[list[bytes]], np.ndarray]:
-    """Which documents have a weighted Jaccard similarity of at least ``SIMILARITY``, given their packed shingles.
+    """Which documents have a weighted or a plain Jaccard similarity of at least ``SIMILARITY``, given their packed shingles.
 
-    Each further occurrence of a shingle counts as an element of its own, so the smaller of two counts is
-    the number of shared elements, and all similarities of a block come from one matrix product.
+    For the weighted one, each further occurrence of a shingle counts as an element of its own, so the smaller of
+    two counts is the number of shared elements. The plain one looks at first occurrences only. All similarities of
+    a block come from one matrix product each.
     """
 
+    def reached(owner: np.ndarray, column: np.ndarray, weight: np.ndarray, documents: int) -> np.ndarray:
+        total = np.bincount(owner, weight[column], minlength=documents)
+        shared = np.zeros((documents, documents))
+        for low in range(0, len(weight), 4096):
+            part = slice(*np.searchsorted(column, [low, low + 4096]))
+            held = np.zeros((documents, min(4096, len(weight) - low)), "f4")
+            held[owner[part], column[part] - low] = np.sqrt(weight[column[part]])
+            shared += held @ held.T
+        return shared >= SIMILARITY * (total[:, None] + total[None, :] - shared) - 1e-4 * total[:, None]
+
     def similar(packed: list[bytes]) -> np.ndarray:
         elements = [np.frombuffer(p, "u8") for p in packed]
         owner = np.repeat(np.arange(len(packed)), [len(e) for e in elements])
         distinct, column = np.unique(np.concatenate(elements), return_inverse=True)
-        weight = element_weights(distinct, shares)
-        total = np.bincount(owner, weight[column], minlength=len(packed))
-        shared = np.zeros((len(packed), len(packed)))
         order = np.argsort(column, kind="stable")
         owner, column = owner[order], column[order]
-        for low in range(0, len(distinct), 4096):
-            part = slice(*np.searchsorted(column, [low, low + 4096]))
-            held = np.zeros((len(packed), min(4096, len(distinct) - low)), "f4")
-            held[owner[part], column[part] - low] = np.sqrt(weight[column[part]])
-            shared += held @ held.T
-        return shared >= SIMILARITY * (total[:, None] + total[None, :] - shared) - 1e-4 * total[:, None]
+        weighted = reached(owner, column, element_weights(distinct, shares), len(packed))
+        first = (distinct & ((np.uint64(1) << OCCURRENCE_BITS) - np.uint64(1))) == 0
+        once = first[column]
+        return weighted | reached(owner[once], (np.cumsum(first) - 1)[column[once]], np.ones(first.sum()), len(packed))
 
     return similar
 
@@ -279,8 +302,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     distinct = sampled.groupBy("text_key").agg(
         F.min("doc_id").alias("first_id"), F.first("samples").alias("samples"), F.first("bands").alias("bands")
     )
-    banded = distinct.where("first_id IS NOT NULL").select(
-        F.explode("bands").alias("key"), F.col("first_id").alias("doc_id"), "samples"
+    own_kind = F.when(F.col("band") < SAMPLES // BAND, F.substring("samples", 1, SAMPLES)).otherwise(F.substring("samples", SAMPLES + 1, SAMPLES))
+    banded = (
+        distinct.where("first_id IS NOT NULL")
+        .select(F.posexplode("bands").alias("band", "key"), F.col("first_id").alias("doc_id"), "samples")
+        .select("key", "doc_id", own_kind.alias("samples"))
     )
     loose = connected_components(links_within(banded, "samples", agreeing_samples))
 

@@ -102,6 +102,15 @@ def test_near_duplicates_of_groups_and_singles(spark, monkeypatch):
     assert near_duplicates.near_duplicate_classes(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_do_not_depend_on_the_copies_around_them(spark):
+    base = prose(200).split()
+    edited = [" ".join([*base[:place], "changed", *base[place + 1 : place + 100], "too", *base[place + 101 :]]) for place in range(5, 95, 3)]
+    repeated = " ".join(base + base[:60] * 9)
+    texts = [" ".join(base)] * 30 + edited + [repeated] + [prose(150) for _ in range(60)]
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert {classes[i] for i in range(61)} == {0} and all(classes[i] == i for i in range(61, len(texts)))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
