@@ -4,6 +4,10 @@ One raw-content zstandard dictionary is kept per language. A text is compressed
 them, and the language whose dictionary gives the smallest result is its language: words and
 endings that the dictionary already holds cost almost nothing. When the two best sizes are
 nearly equal the choice is not trusted, and the text is marked as rejected.
+
+A dictionary saves a bounded number of bytes, and a compressor soon knows the words of a long text
+without it. So long texts are compressed in slices, each with the dictionary afresh, and their sizes
+are added up: how clear the choice is does not depend on the length.
 """
 
 from __future__ import annotations
@@ -23,12 +27,36 @@ UNDETERMINED = "und"
 
 WORD = re.compile(r"[^\W\d_]+")
 
+#: A slice of a text ends when its distinct words have this many characters.
+SLICE_CHARACTERS = 4_000
+
 
 def distinct_words(text: str) -> str:
     """The text's words in lower case, each once, so that repeated lines and lists do not drown the rest."""
     return " ".join(dict.fromkeys(WORD.findall(text.lower())))
 
 
+def slices(text: str) -> Iterator[str]:
+    """The text's words in slices of bounded size, each word once in a slice. A repeated line does not fill a slice."""
+    words = distinct_words(text)
+    if len(words) <= SLICE_CHARACTERS:
+        yield words
+        return
+    held: dict[str, None] = {}
+    size = 0
+    for word in WORD.findall(text.lower()):
+        for start in range(0, len(word), SLICE_CHARACTERS):
+            part = word[start : start + SLICE_CHARACTERS]
+            if part not in held:
+                held[part] = None
+                size += len(part) + 1
+            if size > SLICE_CHARACTERS:
+                yield " ".join(held)
+                held, size = {}, 0
+    if held:
+        yield " ".join(held)
+
+
 def fit_dictionaries(
     labelled: DataFrame,
     *,
@@ -70,11 +98,11 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str,
 
 def classify(text: str | None, dictionaries: dict[str, bytes]) -> tuple[str, float]:
     """The language of one text and the share by which the runner-up's compressed size is larger."""
-    words = distinct_words(text or "")
-    if not dictionaries or not any(map(str.isalpha, words)):
+    parts = [part.encode("utf-8", "replace") for part in slices(text or "") if any(map(str.isalpha, part))]
+    if not dictionaries or not parts:
         return UNDETERMINED, 0.0
-    encoded = words.encode("utf-8", "replace")
-    sizes = sorted((len(c.compress(encoded)), lang) for lang, c in _compressors(tuple(dictionaries.items())))
+    compressors = _compressors(tuple(dictionaries.items()))
+    sizes = sorted((sum(len(c.compress(part)) for part in parts), lang) for lang, c in compressors)
     runner_up = sizes[1][0] if len(sizes) > 1 else sizes[0][0] * 2
     return sizes[0][1], (runner_up - sizes[0][0]) / runner_up
 

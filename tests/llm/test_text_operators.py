@@ -52,6 +52,16 @@ def test_languages_of_odd_texts(spark, odd_documents):
     assert language.classify("some text", {}) == ("und", 0.0)
 
 
+def test_languages_of_very_long_texts():
+    sample = lambda words, n: " ".join(RANDOM.choices(words, k=n))
+    dictionaries = {"aa": sample(WORDS[:1500], 6000).encode(), "bb": sample(WORDS[1500:], 6000).encode()}
+    # Made-up words that neither dictionary has, as names and rare words are in long texts.
+    rare = ["".join(RANDOM.choices("abcdefghilmnoprstuv", k=7)) for _ in range(100_000)]
+    text = " ".join(word for pair in zip(RANDOM.choices(WORDS[:1500], k=len(rare)), rare, strict=True) for word in pair)
+    short, long = (language.classify(part, dictionaries) for part in (text[:5_000], text))
+    assert short[0] == long[0] == "aa" and long[1] > short[1] / 2 > 0.005
+
+
 def test_pieces_equal_the_library(spark, odd_documents):
     model_file = tokenizer_path("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
