@@ -1,13 +1,14 @@
 """Licence scans: passages of documents compared with licence templates by the Dice coefficient of their word bigrams.
 
-A template can only reach the threshold in a passage of about its own size, so the sizes alone rule out most
-templates for short documents. In longer ones each template is compared with the passages of its length that hold
-enough of its bigrams.
+A template can only reach the threshold in a document that holds most of its distinct bigrams. One look at the
+document's bigrams rules out nearly all templates; each of the others is compared with all passages of its length.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -17,73 +18,44 @@ from pyspark.sql import functions as F
 from strata.llm.shingles import shingle_hashes, word_codes
 from strata.tables import read_table
 
-#: Notices and short licences as they stand in files and pages. A licence may have several.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    (
-        "Apache-2.0",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
-        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
-        "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
-        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
-        "specific language governing permissions and limitations under the License.",
-    ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    ("MIT", "Released under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
-        "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
-        'Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
-        "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT "
-        "SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION "
-        "OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
-        "DEALINGS IN THE SOFTWARE.",
-    ),
-)
+#: Notices and full texts of common licences, one JSON object per line with ``licence`` and ``text``. A licence may have several.
+TEMPLATE_FILE = Path(__file__).with_name("licence_templates.jsonl")
 
 LEAST_DICE = 0.85
 
 
-def best_passages(bigrams: np.ndarray, template: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
+def best_passages(bigrams: np.ndarray, held: np.ndarray, length: int, size: int, least: float) -> Iterator[tuple[int, int, float]]:
     """First bigram, number of bigrams and Dice coefficient of the passages that match a template, without overlaps.
 
+    ``held`` tells which bigrams of the text the template has; it has ``length`` bigrams, of which ``size`` are distinct.
     A passage starts at a bigram of the template and is as long as the template, or ends with the text.
     """
-    size = len(template)
-    if len(bigrams) * (2 - least) < least * size:
-        return
-    held = np.isin(bigrams, template)
-    starts = np.flatnonzero(held)
-    if 2 * len(starts) < least * size:
-        return
-    before = np.append(0, np.cumsum(held))
-    ends = np.minimum(starts + size, len(bigrams))
-    possible = 2 * (before[ends] - before[starts]) >= least * (ends - starts + size)
-    wanted, scored = set(template.tolist()), []
-    for start, end in zip(starts[possible].tolist(), ends[possible].tolist(), strict=True):
-        passage = set(bigrams[start:end].tolist())
-        dice = 2 * len(passage & wanted) / (len(passage) + len(wanted))
-        if dice >= least:
-            scored.append((-dice, start, end))
+    places = np.arange(len(bigrams))
+    order = np.argsort(bigrams, kind="stable")
+    again = np.flatnonzero(bigrams[order][1:] == bigrams[order][:-1])
+    previous = np.full(len(bigrams), -1)
+    previous[order[again + 1]] = order[again]
+    # A bigram is the first of its kind in the passages that start after its previous place and reach its own.
+    first = np.maximum(np.maximum(previous, places - length) + 1, 0)
+
+    def distinct(counted: np.ndarray) -> np.ndarray:
+        begun = np.bincount(first[counted], minlength=len(bigrams) + 1)
+        return np.cumsum(begun - np.bincount(places[counted] + 1, minlength=len(bigrams) + 1))[:-1]
+
+    dice = 2 * distinct(held) / (distinct(np.ones(len(bigrams), bool)) + size)
+    found = np.flatnonzero(held & (dice >= least))
     taken: list[tuple[int, int]] = []
-    for dice, start, end in sorted(scored):
+    for start in found[np.argsort(-dice[found], kind="stable")].tolist():
+        end = min(start + length, len(bigrams))
         if all(end <= a or b <= start for a, b in taken):
             taken.append((start, end))
-            yield start, end - start, -dice
+            yield start, end - start, float(dice[start])
+
+
+def read_templates(spark: SparkSession) -> DataFrame:
+    """``licence`` and ``text`` of the templates that come with the library."""
+    rows = [json.loads(line) for line in TEMPLATE_FILE.read_text("utf-8").splitlines()]
+    return spark.createDataFrame([(row["licence"], row["text"]) for row in rows], "licence string, text string")
 
 
 def scan_licences(documents: DataFrame, templates: DataFrame, *, least_dice: float = LEAST_DICE) -> DataFrame:
@@ -95,10 +67,12 @@ def scan_licences(documents: DataFrame, templates: DataFrame, *, least_dice: flo
     rows give repeated results. Other columns are not looked at.
     """
     known = [
-        (row["licence"], np.unique(shingle_hashes(np.array(row["codes"], "i8"), 2)))
+        (row["licence"], shingle_hashes(np.array(row["codes"], "i8"), 2))
         for row in templates.select("licence", word_codes(F.col("text")).alias("codes")).where("size(codes) > 1").collect()
     ]
-    every = np.unique(np.concatenate([np.zeros(0, "u8"), *(bigrams for _, bigrams in known)]))
+    every = np.unique(np.concatenate([np.zeros(1, "u8"), *(bigrams for _, bigrams in known)]))
+    members = np.stack([np.isin(every, bigrams) for _, bigrams in known], axis=1) if known else np.zeros((len(every), 0), bool)
+    sizes = members.sum(axis=0)
     columns = ["doc_id", "licence", "dice", "first_word", "n_words"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,12 +80,15 @@ def scan_licences(documents: DataFrame, templates: DataFrame, *, least_dice: flo
             rows = []
             for doc_id, codes in zip(batch["doc_id"], batch["codes"], strict=True):
                 bigrams = shingle_hashes(codes, 2) if len(codes) > 1 else np.zeros(0, "u8")
-                if not np.isin(bigrams, every).any():
-                    continue
+                place = np.searchsorted(every, bigrams).clip(max=len(every) - 1)
+                place[every[place] != bigrams] = -1
+                shared = members[np.unique(place[place >= 0])].sum(axis=0)
                 found = sorted(
-                    (-dice, -size, start, licence)
-                    for licence, template in known
-                    for start, size, dice in best_passages(bigrams, template, least_dice)
+                    (-dice, -size, start, known[number][0])
+                    for number in np.flatnonzero((shared > 0) & (2 * shared >= least_dice * (shared + sizes))).tolist()
+                    for start, size, dice in best_passages(
+                        bigrams, members[place, number] & (place >= 0), len(known[number][1]), sizes[number], least_dice
+                    )
                 )
                 taken: list[tuple[int, int]] = []
                 for dice, size, start, licence in found:
@@ -126,5 +103,4 @@ def scan_licences(documents: DataFrame, templates: DataFrame, *, least_dice: flo
 
 def run_document_licences(spark: SparkSession, root: str) -> DataFrame:
     """The licence notices in all documents."""
-    templates = spark.createDataFrame(list(TEMPLATES), "licence string, text string")
-    return scan_licences(read_table(spark, root, "documents"), templates)
+    return scan_licences(read_table(spark, root, "documents"), read_templates(spark))

@@ -189,14 +189,24 @@ def test_main_text_of_pages(spark):
 
 
 def test_licence_notices(spark):
-    mit = dict(licences.TEMPLATES)["MIT"]
+    templates = licences.read_templates(spark)
+    mit = max((row.text for row in templates.where("licence = 'MIT'").collect()), key=len)
     texts = [prose(50) + ". Released under the MIT license! " + prose(9), mit.upper(), prose(300), None, "", "mit"]
-    templates = spark.createDataFrame(list(licences.TEMPLATES), "licence string, text string")
     rows = licences.scan_licences(documents(spark, texts), templates).orderBy("doc_id").collect()
     assert [(row.doc_id, row.licence) for row in rows] == [(0, "MIT"), (1, "MIT")] and rows[0].first_word == 50
     assert licences.scan_licences(documents(spark, texts), templates.limit(0)).count() == 0
 
 
+def test_every_licence_template_is_found_as_its_own_licence(spark):
+    templates = licences.read_templates(spark)
+    known = [tuple(row) for row in templates.collect()]
+    wanted = {"AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "MPL-2.0", "Unlicense"}
+    assert wanted <= {licence for licence, text in known if len(text) > 500}
+    rows = licences.scan_licences(documents(spark, [f"{prose(30)}. {text} {prose(30)}" for _, text in known]), templates).collect()
+    found = {(row.doc_id, row.licence, row.first_word) for row in rows if row.dice > 0.999}
+    assert {(i, licence, 30) for i, (licence, _) in enumerate(known)} <= found
+
+
 def test_winnowing_keeps_the_rightmost_least_hash():
     for text in ("", "short", prose(60), "ab" * 200):
         hashes = winnowing.gram_hashes(text).tolist()
