@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.tables import read_table
 
-GRAM, WINDOW = 16, 64
+GRAM, WINDOW = 8, 2
 
 _BASE = 0x9E3779B97F4A7C15
 

@@ -215,6 +215,12 @@ def test_winnowing_keeps_the_rightmost_least_hash():
         assert winnowing.winnow(text)[1].tolist() == kept
 
 
+def test_half_of_a_short_text_is_enough_for_a_common_hash():
+    for _ in range(200):
+        text, other = prose(9)[:20], prose(9)
+        assert winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(text[:10] + other[:10])[0]) > 0
+
+
 def test_edited_texts_take_from_the_next_document(spark, odd_documents):
     texts = [text or "" for text in ODD_TEXTS]
     rows = winnowing.compare_with_edits(documents(spark, ODD_TEXTS)).orderBy("doc_id").collect()
