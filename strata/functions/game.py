@@ -6,7 +6,7 @@ functions run inside whole-stage code generation on batch and streaming plans al
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,34 +88,62 @@ def risk_tier(rtp, volatility) -> Column:
     )
 
 
+#: A number outside strings, after what lies between it and the number before.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*)'
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
+def _listed(text: Column) -> Column:
+    """The text read as a list, with a closing element behind it that carries a checksum of the text.
+
+    If the text holds anything but one JSON value, the closing element is not the second of the list.
+    """
+    mark = F.xxhash64(text).cast("string")
+    closed = F.concat(F.lit("["), text, F.lit(',{"casino":"'), mark, F.lit('"}]'))
+    return F.from_json(closed, T.ArrayType(GAME_PAYLOAD), _STRICT_JSON)
+
+
+def _numbers_quoted(text: Column) -> Column:
+    """The text with its bare numbers as strings, which keeps them as written; NULL if it has none."""
+    return F.when(F.regexp_like(text, F.lit(r'":\s*-?[0-9]')), F.regexp_replace(text, _BARE_NUMBER, '$1"$2"'))
+
+
+def _game_object(text: Column, listed: Column, with_numbers: Column) -> Column:
+    """The 20 fields, or NULL if the text is not exactly one JSON object. Nested values are taken from the original text."""
+    closing = F.get(listed, F.lit(1)).casino == F.xxhash64(text).cast("string")
+    readable = F.is_valid_utf8(text) & F.ltrim(text).startswith("{") & (F.size(listed) == 2) & closing
+    plain, numbers = F.get(listed, F.lit(0)), F.get(with_numbers, F.lit(0))
+    as_written = lambda f: F.when(
+        with_numbers.isNotNull() & ~F.substring(plain[f], 1, 1).isin("[", "{"), numbers[f]
+    ).otherwise(plain[f])
+    return F.when(readable, F.struct(*[as_written(f).alias(f) for f in GAME_FIELDS]))
+
+
 def decode_game_json(value) -> Column:
     """Message bytes -> struct of the 20 game text fields.
 
     The bytes are read as UTF-8 and parsed as a JSON object; names match case-sensitively
     and unknown keys are ignored. A JSON string gives its text unchanged, a number or a
     boolean its JSON text. When the value is NULL, empty, not UTF-8, not valid JSON or not
-    an object, every field is NULL.
+    an object, every field is NULL. To decode whole tables, ``with_game_json`` parses each message only once.
     """
     text = _col(value).cast("string")
-    parsed = _single_object(text)
-    # Quoting the bare numbers keeps them as written; nested values are taken from the original text.
-    written = _single_object(F.regexp_replace(text, _BARE_NUMBER, '$1"$2"'))
-    has_number = F.regexp_like(text, F.lit(r'":\s*-?[0-9]'))
-    readable = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & parsed.isNotNull()
-    as_written = lambda f: F.when(has_number & ~F.substring(parsed[f], 1, 1).isin("[", "{"), written[f]).otherwise(parsed[f])
-    return F.struct(*[F.when(readable, as_written(f)).alias(f) for f in GAME_FIELDS])
-
+    found = _game_object(text, _listed(text), _listed(_numbers_quoted(text)))
+    return F.struct(*[found[f].alias(f) for f in GAME_FIELDS])
 
-#: A number outside strings, after what lies between it and the number before.
-_BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*)'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+def with_game_json(messages: DataFrame, name: str = "game_json") -> DataFrame:
+    """Add the fields of each message's ``value`` as one struct, NULL if it is unreadable; see ``decode_game_json``.
 
-
-def _single_object(text: Column) -> Column:
-    """The text's fields if it is exactly one JSON object, else NULL. Read as a list, anything after the object shows."""
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(GAME_PAYLOAD), _STRICT_JSON)
-    return F.when((F.size(listed) == 1) & F.ltrim(text).startswith("{"), F.get(listed, F.lit(0)))
+    Optimised plans repeat an expression wherever its fields are used. Rows from a generator are computed once, so the
+    parsers and the checks of their results stand in generators of one row each.
+    """
+    text = F.col("value").cast("string")
+    once = lambda rows, value, column: rows.select("*", F.explode(F.array(value)).alias(column))
+    parsed = once(once(messages, _listed(text), "_listed"), _listed(_numbers_quoted(text)), "_numbers")
+    found = _game_object(text, F.col("_listed"), F.col("_numbers"))
+    return once(parsed, found, name).drop("_listed", "_numbers")
 
 
 def encode_game_json(*fields: str) -> Column:

@@ -14,17 +14,17 @@ filters, where fewer rows are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.game import (
-    decode_game_json,
     encode_game_json,
     lenient_double,
     lenient_int,
     message_key,
     parse_flag,
     risk_tier,
+    with_game_json,
 )
 from strata.functions.numeric import percent_half_up
 from strata.operators.ordinal import ordinal_within
@@ -38,21 +38,24 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 # ---- stateless steps shared by batch and stream ------------------------------------------
 
 
-def decode_envelope(messages: DataFrame) -> DataFrame:
+def decode_envelope(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Envelope rows -> the 20 text fields plus ``kafka_offset``, ``kafka_partition`` (and
-    ``topic`` for de-duplication). Nothing is filtered; the key is dropped."""
-    return messages.select(
-        decode_game_json(F.col("value")).alias("_j"),
-        F.col("topic"),
+    ``topic`` for de-duplication). Nothing is filtered; of the other columns, those in ``extra`` stay."""
+    return with_game_json(messages, "_j").select(
+        *[F.col("_j")[f].alias(f) for f in GAME_FIELDS],
+        "topic",
         F.col("offset").alias("kafka_offset"),
         F.col("partition").alias("kafka_partition"),
-    ).select("_j.*", "topic", "kafka_offset", "kafka_partition")
+        *[F.col("_j").isNotNull().alias(name) if name == "readable" else name for name in extra],
+    )
 
 
 def with_typed_fields(decoded: DataFrame) -> DataFrame:
-    """Add the leniently typed fields under ``*_typed`` names next to the decoded text."""
-    return decoded.select(
-        "*",
+    """Add the leniently typed fields under ``*_typed`` names next to the decoded text.
+
+    They come from a generator of one row each, so that filters and the risk tier do not type a field again.
+    """
+    typed = F.struct(
         lenient_double("rtp").alias("rtp_typed"),
         lenient_double("min_bet").alias("min_bet_typed"),
         lenient_double("max_win").alias("max_win_typed"),
@@ -60,6 +63,7 @@ def with_typed_fields(decoded: DataFrame) -> DataFrame:
         lenient_int("release_year").alias("release_year_typed"),
         parse_flag("mobile_compatible").alias("mobile_compatible_typed"),
     )
+    return decoded.select("*", F.inline(F.array(typed)))
 
 
 def qualify(typed: DataFrame, min_rtp: float = 96.0) -> DataFrame:
@@ -72,6 +76,17 @@ def qualify(typed: DataFrame, min_rtp: float = 96.0) -> DataFrame:
     )
 
 
+def reject_reason(min_rtp: float = 96.0) -> Column:
+    """Why ``qualify`` leaves a decoded and typed message out, the first reason that holds; NULL if it does not."""
+    return (
+        F.when(~F.col("readable"), "unreadable")
+        .when(F.col("casino").isNull(), "no casino")
+        .when(F.col("rtp_typed").isNull(), "no rtp")
+        .when(F.col("rtp_typed") < F.lit(min_rtp), "low rtp")
+        .when(F.col("game_category").isNull(), "no category")
+    )
+
+
 def detail_projection(qualified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The detail table's 16 columns (typed values take over the raw names), plus ``extra``."""
     return qualified.select(
@@ -94,6 +109,39 @@ def enrich(messages: DataFrame) -> DataFrame:
     return detail_projection(qualify(with_typed_fields(decode_envelope(messages))), extra=("topic",))
 
 
+# ---- summaries by key, of a stream's messages or of a table's ------------------------------
+
+
+def current_offers(messages: DataFrame) -> DataFrame:
+    """What each casino offers now: one row per (casino, game), as its newest message says.
+
+    Each message must occur once. The newest one has the latest timestamp, then the highest partition, then the highest
+    offset; it replaces all fields, also by NULL. ``messages``, ``first_seen`` and ``last_seen`` cover all messages of
+    the game. Messages without a casino or a game are skipped. The order in which messages arrive does not matter.
+    """
+    typed = with_typed_fields(decode_envelope(messages, ("timestamp",))).where("casino IS NOT NULL AND game IS NOT NULL")
+    offer = detail_projection(typed, ("timestamp",))
+    terms = [name for name in DETAIL_COLUMNS if name not in ("casino", "game")]
+    newest = F.max_by(F.struct(*terms), F.struct("timestamp", "kafka_partition", "kafka_offset"))
+    return offer.groupBy("casino", "game").agg(
+        newest.alias("_offer"), F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    ).select("casino", "game", "_offer.*", "messages", "first_seen", "last_seen")
+
+
+def category_hours(messages: DataFrame) -> DataFrame:
+    """The detail rows of each game category by the UTC hour of their message, however late it arrived.
+
+    Each message must occur once. ``avg_rtp`` is NaN if any rtp is; ``avg_max_win`` skips NULL.
+    """
+    typed = with_typed_fields(decode_envelope(messages, ("timestamp",)))
+    detail = detail_projection(qualify(typed), ("timestamp",))
+    # Counted from the epoch, an hour begins at the same instant in every session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)) * 3600)
+    return detail.groupBy(hour.alias("hour_start"), "game_category").agg(
+        F.count("*").alias("event_count"), F.avg("rtp").alias("avg_rtp"), F.avg("max_win").alias("avg_max_win")
+    )
+
+
 # ---- batch queries over the messages --------------------------------------------------------
 
 
@@ -327,6 +375,31 @@ RISK_TIERS_SQL = (
 
 DETAIL_ROWS_SQL = "WITH " + DETAIL_CTE + " SELECT * FROM detail"
 
+REJECTS_SQL = (
+    "WITH " + TYPED_CTE + ", e AS (SELECT DISTINCT \"partition\" AS kafka_partition, \"offset\" AS kafka_offset, \"key\", \"value\", "
+    "\"timestamp\" FROM game_messages), readable AS (SELECT \"partition\" AS p, \"offset\" AS o FROM j WHERE js IS NOT NULL) "
+    "SELECT kafka_partition, kafka_offset, CASE WHEN o IS NULL THEN 'unreadable' WHEN casino IS NULL THEN 'no casino' "
+    "WHEN rtp_d IS NULL THEN 'no rtp' WHEN rtp_d < 96.0 THEN 'low rtp' ELSE 'no category' END AS reason, \"key\", \"value\", \"timestamp\" "
+    "FROM y JOIN e USING (kafka_partition, kafka_offset) LEFT JOIN readable ON p = kafka_partition AND o = kafka_offset "
+    "WHERE casino IS NULL OR rtp_d IS NULL OR rtp_d < 96.0 OR game_category IS NULL"
+)
+
+CURRENT_OFFERS_SQL = (
+    "WITH " + TYPED_CTE + ", e AS (SELECT DISTINCT \"partition\" AS kafka_partition, \"offset\" AS kafka_offset, \"timestamp\" AS ts FROM game_messages), "
+    "k AS (SELECT *, row_number() OVER (PARTITION BY casino, game ORDER BY ts DESC, kafka_partition DESC, kafka_offset DESC) AS place, "
+    "count(*) OVER g AS messages, min(ts) OVER g AS first_seen, max(ts) OVER g AS last_seen FROM y JOIN e USING (kafka_partition, kafka_offset) "
+    "WHERE casino IS NOT NULL AND game IS NOT NULL WINDOW g AS (PARTITION BY casino, game)) "
+    "SELECT casino, game, provider, rtp_d AS rtp, volatility, jackpot, game_type, game_category, min_bet_d AS min_bet, max_win_d AS max_win, "
+    "release_year_i AS release_year, mobile_b AS mobile_compatible, max_multiplier_d AS max_multiplier, "
+    + _sql_tier("rtp_d", "volatility") + " AS risk_tier, kafka_offset, kafka_partition, messages, first_seen, last_seen FROM k WHERE place = 1"
+)
+
+CATEGORY_HOURS_SQL = (
+    "WITH " + DETAIL_CTE + ", e AS (SELECT DISTINCT \"partition\" AS kafka_partition, \"offset\" AS kafka_offset, \"timestamp\" AS ts FROM game_messages) "
+    "SELECT date_trunc('hour', ts) AS hour_start, game_category, count(*) AS event_count, avg(rtp) AS avg_rtp, avg(max_win) AS avg_max_win "
+    "FROM detail JOIN e USING (kafka_partition, kafka_offset) GROUP BY ALL"
+)
+
 PROCESSED_COUNT_SQL = "WITH " + DETAIL_CTE + " SELECT count(*) AS processed FROM detail"
 
 COUNT_BY_TIER_SQL = "WITH " + DETAIL_CTE + " SELECT risk_tier, count(*) AS rows FROM detail GROUP BY risk_tier"

@@ -17,8 +17,10 @@ from strata.streaming.game_stream import (
     category_batch_table,
     committed_offsets,
     detail_table,
+    reject_table,
     run_stream,
 )
+from strata.streaming.state import KeyedTable
 from strata.tables import read_table, table_path
 from strata.workspace import fresh_folder, is_directory
 
@@ -84,6 +86,33 @@ def run_message_source_scan(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_raw(spark).select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
+def run_game_stream_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return reject_table(spark, ingest(spark, root))
+
+
+def offers_table(path: str) -> KeyedTable:
+    """What each casino offers now."""
+    return KeyedTable(path, ["casino", "game"], game_feed.current_offers)
+
+
+def hours_table(path: str) -> KeyedTable:
+    """Detail rows of each game category by the hour of their message."""
+    return KeyedTable(path, ["hour_start", "game_category"], game_feed.category_hours)
+
+
+def _kept_up_to_date(spark: SparkSession, root: str, table: KeyedTable) -> DataFrame:
+    table.update(spark, message_topic(spark, root))
+    return table.read(spark, read_table(spark, root, "game_messages"))
+
+
+def run_current_game_offers(spark: SparkSession, root: str) -> DataFrame:
+    return _kept_up_to_date(spark, root, offers_table(fresh_folder(spark, "offers")))
+
+
+def run_category_hourly_agg(spark: SparkSession, root: str) -> DataFrame:
+    return _kept_up_to_date(spark, root, hours_table(fresh_folder(spark, "hours")))
+
+
 def publish_catalog_file(spark: SparkSession, path: str, cycles: int = 1) -> DataFrame:
     """Publish the messages of a catalog CSV file to a fresh file topic and return them; without its header it fails."""
     messages = game_feed.catalog_messages(game_feed.catalog_from_csv(spark, path), cycles=cycles)

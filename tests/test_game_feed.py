@@ -152,8 +152,11 @@ def test_detail_aggregates(spark):
     ('{"casino":"a","rtp":96.50,"game":1E2,"provider":true}', ("a", "96.50", "1E2", "true")),
     ('{"casino":"7 \\"-5\\" 8","rtp":-3.10}', ('7 "-5" 8', "-3.10", None, None)),
     ("{'casino':'a'}", None), ('{"casino":"a"} trailing', None), ('{"casino":NaN}', None),
-    ('{"casino":"a"},{"casino":"b"}', None), ('["a"]', None), ("", None),
+    ('{"casino":"a"},{"casino":"b"}', None), ('["a"]', None), ("", None), ('{"casino":"a"} ]', None),
+    ('{"casino":"a"}] {"casino":"b"}', None), ('{"casino":"a","rtp":1} ]', None), (' {"casino":"a"}\n', ("a", None, None, None)),
 ])
 def test_messages_are_read_as_strict_json(spark, text, expected):
     got = _one(spark, G.decode_game_json, text)
     assert (got.casino, got.rtp, got.game, got.provider) == (expected or (None,) * 4)
+    once = G.with_game_json(spark.createDataFrame([(text.encode(),)], "value binary")).first().game_json
+    assert once == (got if expected else None)

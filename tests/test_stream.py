@@ -4,12 +4,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import game_feed
-from strata.schemas import DETAIL_COLUMNS
+from strata.plans import game_feed, game_stream_jobs
+from strata.schemas import DETAIL_COLUMNS, MESSAGE_ENVELOPE
 from strata.sources.messages import Topic, publish
-from strata.streaming.game_stream import BatchWriter, StreamSinks, committed_offsets, detail_table, run_stream
+from strata.streaming.game_stream import BatchWriter, StreamSinks, committed_offsets, detail_table, judged, reject_table, run_stream
 from strata.workspace import fresh_folder
-from tests.oracle import assert_rows_equal
+from tests.oracle import assert_rows_equal, assert_same, duck
 
 FIXED = datetime.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -42,19 +42,99 @@ def test_replayed_batch_replaces_its_rows(spark, messages):
     assert sinks.read_detail(spark).where(F.col("processed_at") != F.lit(FIXED)).count() == 0
 
 
+def _deliver(rows, folder):
+    rows.repartition(3).write.mode("append").parquet(folder)
+
+
 def test_redelivered_messages_in_a_later_batch_are_dropped(spark, messages):
-    sinks = _sinks(spark)
-    writer = BatchWriter(sinks)
-    writer(messages, 0)
+    folder = fresh_folder(spark, "test-topic")
+    topic, sinks = Topic(kind="files", path=folder), _sinks(spark)
+    _deliver(messages, folder)
+    run_stream(spark, topic, sinks)
     n = sinks.read_detail(spark).count()
-    writer(messages.limit(100), 1)
-    assert sinks.read_detail(spark).count() == n
-    assert sinks.read_detail(spark).where("batch_id = 1").count() == 0
+    _deliver(messages.limit(100), folder)
+    run_stream(spark, topic, sinks)
+    assert sinks.read_detail(spark).count() == n > 0
+    assert sinks.read_detail(spark).where("batch_id > 0").count() == 0
     offsets = {r.partition: r for r in committed_offsets(sinks.read_ledger(spark)).collect()}
     per = messages.groupBy("partition").agg(F.max("offset").alias("m"), F.countDistinct("offset").alias("c")).collect()
     assert {r.partition: (r.m + 1, r.c) for r in per} == {p: (r.next_offset, r.messages) for p, r in offsets.items()}
 
 
+class Stop(RuntimeError):
+    """Raised between two writes of a batch."""
+
+
+def _stop_once(step):
+    stops = []
+
+    def hook(name, batch_id):
+        if name == step and not stops:
+            stops.append(batch_id)
+            raise Stop(f"after {name} of batch {batch_id}")
+
+    return hook, stops
+
+
+@pytest.mark.parametrize("step", ["detail_written", "rejects_written", "aggregate_written", "ledger_written"])
+def test_every_message_is_either_accepted_or_rejected_across_restarts(spark, messages, step):
+    folder = fresh_folder(spark, "test-topic")
+    topic, sinks = Topic(kind="files", path=folder, max_per_trigger=2), _sinks(spark)
+    _deliver(messages.where("offset % 2 = 0"), folder)
+    hook, stops = _stop_once(step)
+    with pytest.raises(Exception, match="after"):
+        run_stream(spark, topic, sinks, on_step=hook)
+    _deliver(messages, folder)
+    run_stream(spark, topic, sinks, on_step=hook)
+    assert stops == [0]
+    detail, rejects = detail_table(spark, sinks), reject_table(spark, sinks)
+    both = detail.select("kafka_partition", "kafka_offset").union(rejects.select("kafka_partition", "kafka_offset"))
+    assert both.count() == both.distinct().count() == messages.select("partition", "offset").distinct().count()
+    sent = messages.select("key", "value", "timestamp").distinct()
+    assert rejects.count() > 0 and rejects.select("key", "value", "timestamp").exceptAll(sent).distinct().join(sent, ["key", "value"], "left_anti").count() == 0
+
+
+def test_reasons_to_reject(spark):
+    # Made-up messages, one for each reason, and two that hold.
+    values = [None, b"", b"\xff{}", b"[1]", b'{"casino":"a"} ]', b"{}", b'{"casino":"a","rtp":"n/a"}', b'{"casino":"a","rtp":"95.9"}',
+              b'{"casino":"a","rtp":"96"}', b'{"casino":"a","rtp":"NaN","game_category":"x"}', b'{"casino":"a","rtp":96,"game_category":"x"}']
+    rows = [(None, value, "t", 0, i, FIXED, 0) for i, value in enumerate(values)]
+    judgement = judged(spark.createDataFrame(rows, MESSAGE_ENVELOPE)).orderBy("offset").collect()
+    assert [r.reason for r in judgement] == ["unreadable"] * 5 + ["no casino", "no rtp", "low rtp", "no category", None, None]
+
+
+@pytest.mark.parametrize("table", [game_stream_jobs.offers_table, game_stream_jobs.hours_table])
+def test_keyed_tables_do_not_depend_on_arrival_or_restarts(spark, messages, table):
+    """Newest messages first, in several batches, some twice, with a stop after a write."""
+    folder = fresh_folder(spark, "test-topic")
+    kept = table(fresh_folder(spark, "test-table"))
+    assert kept.read(spark, messages).count() == 0
+    topic = Topic(kind="files", path=folder, max_per_trigger=2)
+    _deliver(messages.where("offset % 3 = 2").orderBy(F.desc("timestamp")), folder)
+    hook, stops = _stop_once("rows_written")
+    with pytest.raises(Exception, match="after"):
+        kept.update(spark, topic, on_step=hook)
+    _deliver(messages.where("offset % 3 > 0"), folder)
+    kept.update(spark, topic, on_step=hook)
+    _deliver(messages.where("offset % 3 < 2"), folder)
+    kept.update(spark, topic)
+    got = [tuple(r) for r in kept.read(spark, messages).collect()]
+    want = [tuple(r) for r in kept.summarise(messages.distinct()).collect()]
+    assert stops == [0] and len(want) > 10
+    assert_rows_equal(got, want, kept.read(spark, messages).columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (game_stream_jobs.run_game_stream_rejects, game_feed.REJECTS_SQL),
+    (game_stream_jobs.run_current_game_offers, game_feed.CURRENT_OFFERS_SQL),
+    (game_stream_jobs.run_category_hourly_agg, game_feed.CATEGORY_HOURS_SQL),
+])
+def test_stream_tables_match_sql(spark, data_dir, folder, job, sql):
+    root = os.path.join(data_dir, folder)
+    assert_same(job(spark, root), duck(root), sql)
+
+
 def test_batch_left_empty_by_filters_writes_nothing(spark, messages):
     sinks = _sinks(spark)
     # Made-up messages that all fail the filters (no casino / low rtp).
