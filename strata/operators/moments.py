@@ -1,8 +1,8 @@
 """Exact, mergeable summary statistics: count, sum, mean, population variance, min and max.
 
-Partials are ``(n, total_sum, total_sum_sq, minimum, maximum)`` with the sums held as
-``decimal(38,0)``, so they never overflow for any realistic input and merging partials in
-any grouping gives bit-identical sums. Spark plans every aggregation here as a partial
+Partials hold the count, the sum and the sum of squares, which add up to the same numbers however the rows are grouped.
+A single square of a 64-bit value may have 38 digits, as many as a decimal holds, so the sum of squares is kept as two
+decimals, ``squares_high * UNIT + squares_low``. Spark plans every aggregation here as a partial
 aggregate in each task, one exchange of one row per group and task, and a final merge; a
 group holding most of the rows is therefore combined map-side and never lands whole in one
 task.
@@ -12,9 +12,8 @@ rounded to an integer and ``r = S - q n``::
 
     n * variance = sum((x - q)^2) - r^2 / n,   sum((x - q)^2) = SS - q (S + r)
 
-The right-hand integers are small next to ``SS``, so the final double division loses no
-precision, even for values near 10^9 with a spread of 2 where ``SS/n - mean^2`` in doubles
-would give 0.
+The difference on the right is taken in integers, again in two parts, and only then becomes a double. So nothing is lost
+for values near 10^9 with a spread of 2, nor for values at the limits of 64 bits.
 
 Speed: decimal accumulators cost a big-number addition per row. Values and squares that fit in 64 bits
 are therefore cut into three limbs of 21 bits, whose sums stay in 64 bits for up to two million million
@@ -31,20 +30,22 @@ BIG = "decimal(38,0)"
 _SQUARE_SAFE = 3_037_000_499
 LIMB_BITS = 21
 PARTIAL_COLUMNS = ["n", "total_sum", "total_sum_sq", "minimum", "maximum"]
+STATE_COLUMNS = [*PARTIAL_COLUMNS, "squares_high", "squares_low"]
 STATS_COLUMNS = ["n", "total_sum", "mean", "variance", "minimum", "maximum"]
 
 
-def moment_aggs(value: str | Column) -> list[Column]:
-    """Aggregate expressions of the partial state of a whole-number column (NULLs skipped)."""
-    v = F.col(value) if isinstance(value, str) else value
-    d = v.cast(BIG)
-    return [
-        F.count(v).alias("n"),
-        F.sum(d).alias("total_sum"),
-        F.sum(d * d).alias("total_sum_sq"),
-        F.min(v).alias("minimum"),
-        F.max(v).alias("maximum"),
-    ]
+#: The weight of the high part of a sum of squares.
+UNIT = 10**19
+
+
+def _unit() -> Column:
+    return F.lit(str(UNIT)).cast("decimal(20,0)")
+
+
+def _divided(value: Column) -> tuple[Column, Column]:
+    """How often ``UNIT`` goes into a decimal, and what is left, of the same sign."""
+    high = F.call_function("div", value, _unit()).cast("decimal(19,0)")
+    return high, value - (high * _unit()).cast(BIG)
 
 
 def _limb_sums(value: Column, name: str) -> list[Column]:
@@ -64,34 +65,42 @@ def _joined(name: str) -> Column:
 
 
 def partial_moments(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
-    """Partial state ``keys + (n, total_sum, total_sum_sq, minimum, maximum)`` per group, in one aggregation.
+    """Partial state per group: ``keys`` and ``STATE_COLUMNS``, in one aggregation.
 
-    ``total_sum_sq`` is NULL when it needs more than 38 digits.
+    ``total_sum_sq`` is NULL when it needs more than 38 digits; the two parts of it always hold.
     """
     v = F.col(value).cast("long")
     # x * x fits in 64 bits exactly when |x| <= floor(sqrt(2^63 - 1)).
     fits = v.between(-_SQUARE_SAFE, _SQUARE_SAFE)
     large = v.cast("decimal(19,0)")
+    high, low = _divided((large * large).cast(BIG))
     summed = df.groupBy(*keys).agg(
         F.count(v).alias("n"),
         *_limb_sums(v, "_s"),
         *_limb_sums(F.when(fits, v * v).otherwise(F.when(v.isNotNull(), F.lit(0))), "_q"),
-        F.try_sum(F.when(~fits, (large * large).cast(BIG))).alias("_large"),
-        F.count_if(~fits).alias("_n_large"),
+        *[F.coalesce(F.sum(F.when(~fits, part.cast(BIG))), F.lit(0).cast(BIG)).alias(name) for name, part in (("_high", high), ("_low", low))],
         F.min(value).alias("minimum"),
         F.max(value).alias("maximum"),
     )
-    large_squares = F.when(F.col("_n_large") == 0, F.lit(0).cast(BIG)).otherwise(F.col("_large"))
-    squares = F.try_add(_joined("_q"), large_squares).cast(BIG)
-    return summed.select(*keys, "n", _joined("_s").alias("total_sum"), squares.alias("total_sum_sq"), "minimum", "maximum")
+    parts = summed.select(
+        *keys, "n", _joined("_s").alias("total_sum"), "minimum", "maximum",
+        F.when(F.col("n") > 0, F.col("_high")).alias("squares_high"),
+        (_joined("_q") + F.col("_low")).cast(BIG).alias("squares_low"),
+    )
+    return parts.select(*keys, *[_total_squares() if name == "total_sum_sq" else F.col(name) for name in STATE_COLUMNS])
+
+
+def _total_squares() -> Column:
+    """The sum of squares as one decimal; NULL if it needs more than 38 digits."""
+    high = F.try_multiply(F.col("squares_high"), _unit()).cast(BIG)
+    return F.try_add(high, F.col("squares_low")).cast(BIG).alias("total_sum_sq")
 
 
 def merge_aggs() -> list[Column]:
     """Aggregate expressions that merge partial states (any grouping, any order)."""
     return [
         F.sum("n").alias("n"),
-        F.sum("total_sum").cast(BIG).alias("total_sum"),
-        F.sum("total_sum_sq").cast(BIG).alias("total_sum_sq"),
+        *[F.sum(name).cast(BIG).alias(name) for name in ("total_sum", "squares_high", "squares_low")],
         F.min("minimum").alias("minimum"),
         F.max("maximum").alias("maximum"),
     ]
@@ -104,13 +113,18 @@ def finish(partials: DataFrame, keys: list[str]) -> DataFrame:
     """
     n = F.col("n")
     s = F.col("total_sum")
-    ss = F.col("total_sum_sq")
     q = (s / n).cast(BIG)
     r = s - q * n
-    dev_sq = ss - q * (s + r)
+    # SS - q (S + r), part by part. The low part is brought between 0 and UNIT; both parts are then positive, so that
+    # their sum as doubles loses nothing.
+    factor_high, factor_low = _divided((s + r).cast(BIG))
+    carry, low = _divided((F.col("squares_low") - (q * factor_low).cast(BIG)).cast(BIG))
+    borrowed = F.when(low < 0, F.lit(1)).otherwise(F.lit(0))
+    high = F.col("squares_high") - (q * factor_high).cast(BIG) + carry - borrowed
+    dev_sq = high.cast("double") * float(UNIT) + (low + borrowed * _unit()).cast("double")
     has = n > 0
     mean = F.when(has, s.cast("double") / n)
-    variance = F.when(has, dev_sq.cast("double") / n - F.pow(r.cast("double") / n, F.lit(2.0)))
+    variance = F.when(has, dev_sq / n - F.pow(r.cast("double") / n, F.lit(2.0)))
     return partials.select(
         *keys,
         n.cast("bigint").alias("n"),
@@ -139,10 +153,18 @@ def exact_stats(
 def merge_partials(partials: DataFrame, keys: list[str], strict: bool = False) -> DataFrame:
     """Merge partial states per ``keys`` into final statistics.
 
-    With ``strict``, partials that hold no values at all raise ``ValueError``.
+    With ``strict``, partials that hold no values at all raise ``ValueError``. Partials may lack the two parts of the sum
+    of squares; where one of them also lacks the sum itself, the merged variance is NULL.
     """
     if strict and partials.where(F.col("n") > 0).isEmpty():
         raise ValueError("no values to merge")
+    if "squares_high" not in partials.columns:
+        whole = F.col("total_sum_sq")
+        unknown = F.max((whole.isNull() & (F.col("n") > 0)).cast("int")) == 1
+        high, low = _divided(whole)
+        given = partials.withColumns({"squares_high": high.cast(BIG), "squares_low": low.cast(BIG)})
+        merged = given.groupBy(*keys).agg(*merge_aggs(), unknown.alias("_unknown"))
+        return finish(merged.withColumn("squares_high", F.when(~F.col("_unknown"), F.col("squares_high"))), keys)
     return finish(partials.groupBy(*keys).agg(*merge_aggs()), keys)
 
 

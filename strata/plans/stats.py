@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.moments import (
     PARTIAL_COLUMNS,
+    STATE_COLUMNS,
     exact_stats,
     finish,
     merge_aggs,
@@ -57,7 +58,7 @@ def chunk_moments(values: DataFrame, workers: int = 4) -> DataFrame:
     w = _check_workers(workers)
     chunked = _ranked(values).withColumn("chunk_index", _chunk_of(w))
     return partial_moments(chunked, "value", ["series_id", "chunk_index"]).select(
-        "series_id", "chunk_index", *PARTIAL_COLUMNS
+        "series_id", "chunk_index", *STATE_COLUMNS
     )
 
 
@@ -87,11 +88,11 @@ def stats_parallel_check(values: DataFrame, worker_counts: list[int] | None = No
     atoms = partial_moments(atoms, "value", ["series_id", *kcols])
     per_worker = atoms.select(
         "series_id",
-        *PARTIAL_COLUMNS,
+        *STATE_COLUMNS,
         F.explode(
             F.array(*[F.struct(F.lit(w).alias("parallelism"), F.col(k).alias("chunk_index")) for w, k in zip(counts, kcols)])
         ).alias("_w"),
-    ).select("series_id", "_w.parallelism", "_w.chunk_index", *PARTIAL_COLUMNS)
+    ).select("series_id", "_w.parallelism", "_w.chunk_index", *STATE_COLUMNS)
     chunks = per_worker.groupBy("series_id", "parallelism", "chunk_index").agg(*merge_aggs())
     merged_partials = chunks.groupBy("series_id", "parallelism").agg(
         *merge_aggs(), F.count(F.lit(1)).alias("chunks")
@@ -173,7 +174,8 @@ def run_series_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_chunk_moments(spark: SparkSession, root: str, workers: int = 4) -> DataFrame:
-    return chunk_moments(read_table(spark, root, "int_values"), workers)
+    chunks = chunk_moments(read_table(spark, root, "int_values"), workers)
+    return chunks.select("series_id", "chunk_index", *PARTIAL_COLUMNS)
 
 
 def run_merged_stats(spark: SparkSession, root: str, workers: int = 4) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.sources.messages import Topic, read_stream
 from strata.workspace import path_exists
@@ -92,7 +93,7 @@ class KeyedTable:
         schema = self.summarise(messages.limit(0)).schema
         if not path_exists(spark, self.rows):
             return spark.createDataFrame([], schema)
-        rows = spark.read.schema(schema.add("batch_id", "long")).parquet(self.rows)
-        others = [name for name in schema.names if name not in {*self.keys, "batch_id"}]
+        rows = spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(self.rows)
+        others = [name for name in schema.names if name not in self.keys]
         newest = F.max_by(F.struct(*others), "batch_id").alias("_newest")
-        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*").select(*[n for n in schema.names if n != "batch_id"])
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*").select(*schema.names)

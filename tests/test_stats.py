@@ -1,9 +1,10 @@
 import math
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.moments import exact_stats, partial_moments
+from strata.operators.moments import PARTIAL_COLUMNS, exact_stats, partial_moments
 from strata.operators.ordinal import ordinal_within
 from strata.plans import stats
 from tests.oracle import assert_same, duck
@@ -115,10 +116,25 @@ def test_sums_and_squares_beyond_64_bits_are_exact(spark):
     assert got[4].n == 0 and got[4].total_sum is None
 
 
-def test_sum_stays_exact_where_squares_need_more_than_38_digits(spark):
-    values = [9_000_000_000_000_000_000 + i for i in range(3)]
-    row = exact_stats(spark.createDataFrame([(v,) for v in values], "value long"), "value").first()
-    assert (row.n, int(row.total_sum), row.maximum) == (3, sum(values), values[-1]) and row.variance is None
+@pytest.mark.parametrize("values", [
+    [9 * 10**18] * 2 + [0] * 2,
+    [9 * 10**18] * 4 + [1, -2, 3, 4],
+    [9_000_000_000_000_000_000 + i for i in range(3)],
+    [-(2**63), 2**63 - 1] * 500,
+    [2**63 - 1 - i % 3 for i in range(999)],
+    [-(2**63) + i % 2 for i in range(10)],
+    [3_037_000_499, 3_037_000_500, -3_037_000_500],
+])
+def test_variance_at_the_limits_of_64_bits(spark, values):
+    """Direct, merged from chunks, and merged from chunks that have the plain sum of squares only."""
+    true = float(Fraction(sum(v * v for v in values), len(values)) - Fraction(sum(values), len(values)) ** 2)
+    rows = spark.createDataFrame([(1, i, v) for i, v in enumerate(values)], "series_id long, pos long, value long")
+    chunks = stats.chunk_moments(rows, 3)
+    for row in (stats.series_stats(rows).first(), stats.merged_stats(chunks).first()):
+        assert (row.n, int(row.total_sum), row.maximum) == (len(values), sum(values), max(values))
+        assert row.variance == pytest.approx(true, rel=1e-12)
+    plain = stats.merged_stats(chunks.select("series_id", "chunk_index", *PARTIAL_COLUMNS)).first()
+    assert plain.variance == (None if chunks.where("total_sum_sq IS NULL").count() else pytest.approx(true, rel=1e-12))
 
 
 def test_statistics_follow_a_replaced_file(spark, tmp_path):
