@@ -1,8 +1,9 @@
 """Main text of web pages, by removing what a site repeats.
 
 The elements of every page are hashed with their content and counted per host. What recurs on nine tenths of a
-host's pages is its template and is deleted, whatever its markup. Of the rest, the article remains without the parts
-that their tags or names declare to be something else.
+host's pages is its template and is deleted from the whole page first, whatever its markup. Of the rest, the articles
+remain, with what their ``main`` element says around them, without the parts that their tags or names declare to be
+something else.
 """
 
 from __future__ import annotations
@@ -45,10 +46,34 @@ def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or "main" in element.names.split()
 
 
-def _is_other(element: Element) -> bool:
+def _around_the_article(page: Element) -> set[int]:
+    """The elements that hold all titles and articles of a page. Their names speak of the page, as ``no-sidebar`` does."""
+    held: dict[int, int] = {}
+
+    def count(element: Element) -> int:
+        below = sum(count(child) for child in element.children if not isinstance(child, str))
+        held[id(element)] = n = below + (element.tag == "h1" or _is_article(element))
+        return n
+
+    total = count(page)
+    return {key for key, n in held.items() if n == total > 0}
+
+
+def _is_other(element: Element, around: set[int]) -> bool:
     if element.tag == "header":
         return not any(inner.tag in ("h1", "h2") for inner in element.elements())
-    return element.tag in OTHER_TAGS or (bool(element.names) and OTHER_NAMES.search(element.names) is not None)
+    if element.tag in OTHER_TAGS:
+        return True
+    named = element.names and element.tag not in ("html", "body") and id(element) not in around
+    return bool(named) and OTHER_NAMES.search(element.names) is not None
+
+
+def _delete_templates(element: Element, templates: frozenset[int]) -> None:
+    is_template = lambda child: not isinstance(child, str) and _may_be_template(child) and subtree_hash(child) in templates
+    element.children = [child for child in element.children if not is_template(child)]
+    for child in element.children:
+        if not isinstance(child, str):
+            _delete_templates(child, templates)
 
 
 def _may_be_template(element: Element) -> bool:
@@ -85,8 +110,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str, templates: frozenset[int] = frozenset()) -> str:
-    """The article's blocks, one per line, each with single spaces; empty if the page has no text of its own."""
+    """The blocks of a page's articles, one per line, each with single spaces; empty if the page has no text of its own."""
     page = read_page(html)
+    if templates:
+        _delete_templates(page, templates)
+    around = _around_the_article(page)
     blocks: list[list[str]] = [[]]
 
     def visit(element: Element) -> None:
@@ -96,30 +124,28 @@ def main_text(html: str, templates: frozenset[int] = frozenset()) -> str:
             elif child.tag == "br":
                 blocks[-1].append(" ")
             elif child.tag in INLINE:
-                if not _is_other(child):
+                if not _is_other(child, around):
                     visit(child)
             else:
                 blocks.append([])
-                if not _is_other(child) and not (templates and _may_be_template(child) and subtree_hash(child) in templates):
+                if not _is_other(child, around):
                     visit(child)
                 blocks.append([])
 
-    articles = _articles(page)
-    visit(max(articles, key=lambda article: len(article.text())) if articles else page)
+    for article in _articles(page, around) or [page]:
+        blocks.append([])
+        visit(article)
     lines = (" ".join("".join(parts).split()) for parts in blocks)
     return "\n".join(line for line in lines if line)
 
 
-def _articles(element: Element) -> list[Element]:
-    """The outermost articles that are no part of something else, or those within a ``main`` element."""
+def _articles(element: Element, around: set[int]) -> list[Element]:
+    """The outermost ``main`` elements and articles that are no part of something else, in page order."""
     found = []
     for child in element.children:
-        if isinstance(child, str) or _is_other(child):
+        if isinstance(child, str) or _is_other(child, around):
             continue
-        if _is_article(child):
-            found.extend((child.tag != "article" and _articles(child)) or [child])
-        else:
-            found.extend(_articles(child))
+        found.extend([child] if _is_article(child) else _articles(child, around))
     return found
 
 

@@ -188,6 +188,28 @@ def test_main_text_of_pages(spark):
     assert (found[50].text, found[50].n_chars, found[51].text) == ("", 0, "a b c\nd")
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<body class="no-sidebar"><article><p>a</article>', "a"),
+    ('<div class="has-sidebar"><h1>t</h1><p>a</p></div><div class="sidebar">x</div>', "t\na"),
+    ("<article>a</article><p>x</p><article>much longer</article>", "a\nmuch longer"),
+    ("<main><h1>t</h1><p>lead</p><article>a</article><nav>x</nav></main><p>x", "t\nlead\na"),
+    ('<article>a</article><div class="related"><article>x</article></div><aside><article>x</article></aside>', "a"),
+    ('<article>a<div class="comments"><article>x</article></div></article>', "a"),
+    ('<body class="comments"><p>a', "a"), ("<article></article>", ""),
+])
+def test_articles_are_kept_whole(html, text):
+    assert pages.main_text(html) == text
+
+
+def test_templates_are_deleted_before_the_article_is_sought(spark):
+    # The site's remarks bear no telling names; only their recurrence gives them away.
+    html = lambda i: f"<div><p>Welcome to our site</p></div><div><h1>T{i}</h1><p>{prose(9)}</p></div><div><p>All rights reserved</p></div>"
+    rows = spark.createDataFrame([(i, "http://a.example/", html(i)) for i in range(12)], "page_id long, url string, html string")
+    for row in pages.extract_main_text(rows).collect():
+        assert row.text.split("\n")[0] == f"T{row.page_id}" and row.text.count("\n") == 1
+        assert pages.main_text(html(0)).count("\n") == 3
+
+
 def test_licence_notices(spark):
     templates = licences.read_templates(spark)
     mit = max((row.text for row in templates.where("licence = 'MIT'").collect()), key=len)
