@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 
 from strata.tables import read_table
 
-GRAM, WINDOW = 8, 2
+GRAM, WINDOW = 7, 4
+
+#: Characters of fingerprints that a task hands on at once, which bounds its memory.
+OUTPUT_AT_ONCE = 1 << 22
 
 _BASE = 0x9E3779B97F4A7C15
 
 
 def _rolling(values: np.ndarray, length: int, join) -> np.ndarray:
-    """Combine every ``length`` consecutive values, a power of two, by joining ever longer halves."""
-    half = 1
-    while half < length:
-        values = join(values[:-half], values[half:], half)
-        half *= 2
-    return values
+    """Combine every ``length`` consecutive values, from left to right."""
+    n = len(values) - length + 1
+    joined = values[:n]
+    for place in range(1, length):
+        joined = join(joined, values[place : place + n])
+    return joined
 
 
 def gram_hashes(text: str) -> np.ndarray:
@@ -38,7 +41,7 @@ def gram_hashes(text: str) -> np.ndarray:
         codes = np.append(codes, np.zeros(GRAM - len(codes), "u8"))
     if not len(codes):
         return codes
-    hashes = _rolling(codes, GRAM, lambda a, b, half: a * np.uint64(pow(_BASE, half, 2**64)) + b)
+    hashes = _rolling(codes, GRAM, lambda a, b: a * np.uint64(_BASE) + b)
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return hashes >> np.uint64(32)
 
@@ -53,7 +56,7 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     if len(ranked) < WINDOW:
         kept = ranked.min(keepdims=True)
     else:
-        lowest = _rolling(ranked, WINDOW, lambda a, b, _: np.minimum(a, b))
+        lowest = _rolling(ranked, WINDOW, np.minimum)
         kept = lowest[np.append(True, lowest[1:] != lowest[:-1])]
     return (kept >> np.uint64(32)).astype("u4"), (last - (kept & last)).astype("u4")
 
@@ -114,9 +117,9 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     )
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, held = None, None
+        columns = [field.split()[0] for field in schema.split(", ")]
+        block, held, rows, size = None, None, [], 0
         for batch in batches:
-            rows = []
             for number, is_next, doc_id, text in zip(batch["block"], batch["is_next"], batch["doc_id"], batch["text"], strict=True):
                 text = text or ""
                 if number != block:
@@ -139,8 +142,12 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
                             likeness(own_hashes, hashes),
                         )
                     )
+                    size += len(rows[-1][3]) + len(rows[-1][4])
+                    if size > OUTPUT_AT_ONCE:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, size = [], 0
                 held = None if is_next else (doc_id, text, hashes)
-            yield pd.DataFrame(rows, columns=[field.split()[0] for field in schema.split(", ")])
+        yield pd.DataFrame(rows, columns=columns)
 
     keyed = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     return _blocks_in_order(keyed).mapInPandas(compared, schema)
