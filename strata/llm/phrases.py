@@ -29,15 +29,15 @@ from strata.workspace import checkpoint_root, fresh_folder
 LONGEST = 5
 
 #: Words in a block of texts.
-BLOCK = 1 << 19
+BLOCK = 1 << 20
 
 #: A full stop stands for every mark that ends a piece, and a space for every one that ends a word.
 MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
 
 BLOCK_SCHEMA = "block long, lang string, words array<binary>, counts array<long>, places binary"
 
-#: A row of up to five words: two numbers to a long, 0 where there is none.
-RUN_SCHEMA = "first long, second long, last long, n long"
+#: A row of up to five words: two numbers to a long, 0 where there is none. The fifth shares its long with the row's count.
+RUN_SCHEMA = "first long, second long, last long"
 
 
 def write_blocks(texts: DataFrame, path: str) -> None:
@@ -75,7 +75,7 @@ def write_blocks(texts: DataFrame, path: str) -> None:
         yield from packed()
 
     rows = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary")).where("text IS NOT NULL")
-    rows.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path)
+    rows.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path, compression="zstd")
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,7 +95,7 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             keys = [key[order] for key in keys]
             starts = _starts(keys)
             counts = np.diff(np.append(starts, len(order)))
-            yield pd.DataFrame({"first": keys[0][starts], "second": keys[1][starts], "last": keys[2][starts], "n": counts})
+            yield pd.DataFrame({"first": keys[0][starts], "second": keys[1][starts], "last": keys[2][starts] << 32 | counts})
 
 
 def _starts(sorted_keys: list[np.ndarray]) -> np.ndarray:
@@ -115,8 +115,9 @@ def _count_beginnings(least: int):
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            first, second, last, n = (batch[name].to_numpy() for name in ("first", "second", "last", "n"))
-            words = np.column_stack([first >> 32, first & 0xFFFFFFFF, second >> 32, second & 0xFFFFFFFF, last])
+            first, second, last = (batch[name].to_numpy() for name in ("first", "second", "last"))
+            words = np.column_stack([first >> 32, first & 0xFFFFFFFF, second >> 32, second & 0xFFFFFFFF, last >> 32])
+            n = last & 0xFFFFFFFF
             for length in range(2, LONGEST + 1):
                 starts = _starts([words[:, place] for place in range(length)])
                 totals = np.add.reduceat(n, starts) if len(n) else n
