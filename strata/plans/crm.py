@@ -16,12 +16,17 @@ execution splits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strata.functions.numeric import parent_or_self, percent_half_up
 from strata.operators.components import connected_components
+from strata.operators.heavy_keys import heavy_keys, split_join, write_in_even_parts
 from strata.tables import read_table
+from strata.workspace import checkpoint_root, fresh_folder
 
 MONEY_SUM = "decimal(24,2)"
 
@@ -114,18 +119,37 @@ def deal_star_join(opportunities: DataFrame, products: DataFrame, sales_teams: D
     )
 
 
-def deals_with_accounts(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each deal joined to its account's sector, revenue, size, location and parent."""
-    return (
-        opportunities.select("opportunity_id", "deal_stage", "close_value", "account")
-        .join(
-            accounts.select("account", "sector", "revenue", "employees", "office_location", "subsidiary_of"),
-            "account",
-        )
-        .select(
-            "opportunity_id", "deal_stage", "close_value", "account", "sector", "revenue",
-            "employees", "office_location", "subsidiary_of",
-        )
+def deals_with_accounts(
+    opportunities: DataFrame,
+    accounts: DataFrame,
+    join: Callable[[DataFrame, DataFrame], DataFrame] = lambda deals, listed: deals.join(listed, "account"),
+) -> DataFrame:
+    """Each deal joined to its account's sector, revenue, size, location and parent. ``join`` matches by account."""
+    deals = opportunities.select("opportunity_id", "deal_stage", "close_value", "account")
+    listed = accounts.select("account", "sector", "revenue", "employees", "office_location", "subsidiary_of")
+    return join(deals, listed).select(
+        "opportunity_id", "deal_stage", "close_value", "account", "sector", "revenue",
+        "employees", "office_location", "subsidiary_of",
+    )
+
+
+def heavy_account_join(
+    opportunities: DataFrame, accounts: DataFrame, path: str, share: float = 0.01, parts: int = 16
+) -> DataFrame:
+    """Write ``deals_with_accounts`` to ``path`` in evenly filled parts, and report the accounts that made it hard.
+
+    One row per account that at least ``share`` of all deals name: its deals, their percentage, its rows in the written
+    table and the parts that hold them. The written rows do not depend on ``share`` or ``parts``.
+    """
+    checkpoint_root(opportunities.sparkSession)
+    heavy = heavy_keys(opportunities, "account", share).checkpoint()
+    joined = deals_with_accounts(opportunities, accounts, lambda deals, listed: split_join(deals, listed, "account", heavy))
+    write_in_even_parts(joined, path, parts)
+    schema = StructType([*joined.schema, StructField("part", IntegerType())])
+    written = opportunities.sparkSession.read.schema(schema).parquet(path)
+    found = written.groupBy("account").agg(F.count("*").alias("joined_rows"), F.countDistinct("part").cast("int").alias("parts_used"))
+    return heavy.join(found, "account", "left").select(
+        "account", F.col("n").alias("deals"), "pct", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("joined_rows", "parts_used")]
     )
 
 
@@ -246,6 +270,11 @@ def run_deals_with_accounts(spark: SparkSession, root: str) -> DataFrame:
     return deals_with_accounts(read_table(spark, root, "opportunities"), read_table(spark, root, "accounts"))
 
 
+def run_heavy_account_join(spark: SparkSession, root: str) -> DataFrame:
+    path = fresh_folder(spark, "deals-with-accounts")
+    return heavy_account_join(read_table(spark, root, "opportunities"), read_table(spark, root, "accounts"), path)
+
+
 def run_deal_stage_share(spark: SparkSession, root: str) -> DataFrame:
     return deal_stage_share(read_table(spark, root, "opportunities"))
 
@@ -281,6 +310,14 @@ SELECT o.opportunity_id, o.deal_stage, o.close_value, o.account, a.sector, a.rev
 FROM opportunities o JOIN accounts a ON a.account = o.account
 """
 
+HEAVY_ACCOUNTS_SQL = """
+WITH t AS (SELECT count(*) AS total FROM opportunities), a AS (SELECT account, count(*) AS lines FROM accounts GROUP BY account),
+     d AS (SELECT account, count(*) AS deals FROM opportunities WHERE account IS NOT NULL GROUP BY account)
+SELECT d.account, d.deals, CAST(CAST((20000 * d.deals + t.total) // (2 * t.total) AS DOUBLE) / 100 AS DECIMAL(38,2)) AS pct,
+       d.deals * coalesce(a.lines, 0) AS joined_rows
+FROM t, d LEFT JOIN a ON a.account = d.account WHERE 100 * d.deals >= t.total
+"""
+
 DEAL_STAGE_SHARE_SQL = """
 WITH s AS (SELECT deal_stage, count(*) AS deals FROM opportunities GROUP BY deal_stage),
      t AS (SELECT count(*) AS total FROM opportunities)

@@ -5,8 +5,10 @@ import os
 import pytest
 
 from strata.operators.changes import apply_changes, read_parts, write_in_parts
-from strata.plans import deal_repair
-from strata.workspace import fresh_database
+from strata.operators.heavy_keys import heavy_keys, split_join
+from strata.operators.reconciliation import differing_ranges, range_sums, reconcile_rows
+from strata.plans import crm, deal_repair
+from strata.workspace import fresh_database, fresh_folder
 from tests.oracle import assert_same, duck
 
 DEAL = "opportunity_id string, sales_agent string, product string, account string, deal_stage string"
@@ -57,3 +59,38 @@ def test_deals_are_repaired_only_where_one_name_fits(spark):
 def test_repaired_deals_match_sql(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     assert_same(deal_repair.run_deal_repair(spark, root), duck(root), deal_repair.DEAL_REPAIR_SQL)
+
+
+def test_copies_are_compared_only_where_they_differ(spark):
+    rows = [(f"id{i}", i, None) for i in range(3000)] + [("twice", 1, 2), ("twice", 1, 2), (None, 0, 0)]
+    schema = "id string, a int, b int"
+    changed = {"id5": ("id5", None, 5), "twice": ("twice", 2, 1)}  # NULL and value have changed places
+    other = [changed.get(row[0], row) for row in rows if row[0] != "id9"][:-2] + [("new", 1, 1), (None, 0, 0)]
+    source, target = spark.createDataFrame(rows, schema), spark.createDataFrame(other[::-1], schema)
+    found = {row.id: tuple(row)[1:] for row in reconcile_rows(source, target, "id").collect()}
+    assert found == {"id5": ("changed", 1, 1), "id9": ("lost", 1, 0), "twice": ("changed", 2, 1), "new": ("added", 0, 1)}
+    assert differing_ranges(range_sums(source, "id"), range_sums(target, "id")).count() == 4
+    assert reconcile_rows(source, source.repartition(5), "id").count() == 0
+
+
+def test_a_heavy_key_is_split_and_joined_whole(spark):
+    facts = spark.createDataFrame([("hot", i) for i in range(500)] + [(f"k{i}", i) for i in range(400)] + [(None, 1)] * 100, "k string, v int")
+    listed = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("k1", "z"), (None, "n")], "k string, w string")
+    heavy = heavy_keys(facts, "k", 0.5)
+    assert [(row.k, row.n, str(row.pct)) for row in heavy.collect()] == [("hot", 500, "50.00")]
+    assert heavy_keys(facts, "k", 0.501).count() == 0 and heavy_keys(facts.limit(0), "k", 0.1).count() == 0
+    got, want = split_join(facts, listed, "k", heavy), facts.join(listed, "k")
+    assert got.count() == want.count() == 1001 and got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_joined_deals_lie_in_even_parts(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    deals, accounts = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("opportunities", "accounts"))
+    path = fresh_folder(spark, "even-parts")
+    report = crm.heavy_account_join(deals, accounts, path)
+    assert_same(report.drop("parts_used"), duck(root), crm.HEAVY_ACCOUNTS_SQL)
+    assert report.where("parts_used < 16").count() == 0
+    written = spark.read.parquet(path)
+    sizes = [row["count"] for row in written.groupBy("part").count().collect()]
+    assert len(sizes) == 16 and max(sizes) <= 1.2 * sum(sizes) / 16
+    assert_same(written.drop("part"), duck(root), crm.DEALS_WITH_ACCOUNTS_SQL)
