@@ -22,8 +22,8 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 6))
 #: An overlap is this many consecutive words, or the whole item if it is shorter.
 WINDOW_WORDS = 13
 
-#: Items with fewer words occur by chance and are not searched for.
-LEAST_WORDS = 8
+#: A seed looks at five words. Items with fewer have no seed, and occur by chance.
+LEAST_WORDS = 5
 
 #: Up to this many hashed positions of the benchmark are sent to every executor (16 bytes each);
 #: beyond it Spark chooses how to join.
@@ -44,15 +44,15 @@ def seed_hashes(texts: DataFrame, id_column: str) -> DataFrame:
 
 
 def allowed_substitutions(words: Column) -> Column:
-    """Two substitutions in 13 words, one in 8 to 12."""
-    return F.when(words >= WINDOW_WORDS, 2).otherwise(1)
+    """Two substitutions in 13 words, one in 8 to 12, none in fewer."""
+    return F.when(words >= WINDOW_WORDS, 2).when(words >= 8, 1).otherwise(0)
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document and benchmark item that overlap: ``doc_id``, ``item_id``, ``equal_words``, ``item_words``.
 
     ``equal_words`` counts the item's words that stand at their place in the document, at the best of the places
-    where the two overlap. Case and punctuation do not count. Null texts, ids and items of fewer than eight
+    where the two overlap. Case and punctuation do not count. Null texts, ids and items of fewer than five
     words have no overlaps; repeated rows count once. Other columns are not looked at.
     """
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")

@@ -67,7 +67,8 @@ def fit_dictionaries(
     """One dictionary per value of ``lang``, from about ``documents_per_language`` texts each.
 
     The texts are those whose id has a hash below a bound, which is set by the number of texts of the language. So the
-    choice does not depend on the order of the rows, and no language is gathered anywhere. Rows without a text, an id or
+    choice does not depend on the order of the rows, and no language is gathered anywhere. Of each text, the distinct
+    words of its start are used, up to a 64th of ``dictionary_bytes``. Rows without a text, an id or
     a language are not used. A table without labelled rows gives no dictionaries, and every text is then undetermined.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col(id_column).isNotNull())

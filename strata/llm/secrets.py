@@ -6,6 +6,8 @@ is a secret when the first model explains it better, by the ratio of the two lik
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +55,17 @@ def train_models(samples: DataFrame) -> np.ndarray:
 
 
 def training_samples(documents: DataFrame, size: int = 2_000) -> DataFrame:
-    """Labelled samples: digests in three notations as random strings; as ordinary ones, 40 words of each of ``size``
-    documents joined as identifiers are, dates, and rows of one repeated character. The documents are chosen by a hash of their id.
+    """Labelled samples: digests in three notations as random strings; as ordinary ones, 40 words of each of about ``size``
+    documents joined as identifiers are, dates, and rows of one repeated character.
+
+    The documents are those whose id has a hash below a bound, so none are gathered or put in order. A table of at most
+    ``size`` documents gives all of them.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     notations = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.conv(F.substring(digest, 1, 15), 16, 36)))
     random = documents.sparkSession.range(size).select(F.explode(notations).alias("token"), F.lit(True).alias("is_random"))
-    chosen = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    share = min(1.0, size / max(1, documents.count()))
+    chosen = documents.where(F.xxhash64("doc_id") <= min(int(2**64 * share) - 2**63, 2**63 - 1)).select("text")
     words = F.slice(F.filter(F.split("text", "[^A-Za-z]+"), lambda word: F.length(word) > 2), 1, 40)
     joined = [F.array_join("words", mark) for mark in ("_", "-", "/", "")]
     camel = F.replace(F.initcap(F.array_join("words", " ")), F.lit(" "))
@@ -71,18 +77,18 @@ def training_samples(documents: DataFrame, size: int = 2_000) -> DataFrame:
     return random.union(ordinary.withColumn("is_random", F.lit(False)))
 
 
-def _spans(text: Column, kind: str, number: int, pattern: str, group: int, least: int) -> Column:
-    """Spans of the leftmost, non-overlapping matches whose group is long enough, counted in code points.
+def _spans(text: Column, kind: str, number: int, pattern: str, group: int, holds: Callable[[Column], Column]) -> Column:
+    """Spans of the leftmost, non-overlapping matches whose ``group`` passes ``holds``, counted in code points.
 
     The text between the matches and the matches themselves alternate, so their lengths add up to the positions.
     """
     pattern = F.lit(pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
-    measured = found if group == 0 else F.regexp_extract_all(text, pattern, F.lit(group))
+    tested = found if group == 0 else F.regexp_extract_all(text, pattern, F.lit(group))
     lengths = F.arrays_zip(
         F.transform(F.split(text, pattern), F.length).alias("before"),
         F.transform(found, F.length).alias("own"),
-        F.transform(measured, F.length).alias("measured"),
+        F.transform(tested, holds).alias("holds"),
     )
     none = F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")
 
@@ -90,7 +96,7 @@ def _spans(text: Column, kind: str, number: int, pattern: str, group: int, least
         start = state["at"] + part["before"]
         end = start + F.coalesce(part["own"], F.lit(0))
         span = F.struct(start.alias("start"), F.lit(number).alias("number"), end.alias("end"), F.lit(kind).alias("kind"))
-        spans = F.when(part["measured"] >= least, F.array_append(state["spans"], span)).otherwise(state["spans"])
+        spans = F.when(part["holds"], F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     spans = F.aggregate(lengths, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
@@ -102,14 +108,18 @@ def _listed(spans: Column) -> Column:
 
 
 def find_secrets(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Add ``base_spans``, the secrets of known form, and ``all_spans``, those and the random strings elsewhere.
+    """Add ``base_spans``, the secrets of known form, and ``all_spans``, those and the random strings.
 
-    Both are arrays of ``start``, ``number``, ``end`` and ``kind`` in order of start and kind, in code points and with
+    A random string that lies within a secret of known form is not listed again; one that reaches beyond it is. Both are arrays of ``start``, ``number``, ``end`` and ``kind`` in order of start and kind, in code points and with
     an exclusive end. A null text counts as empty and has none. Columns of these names are replaced; all rows and
     other columns stay.
     """
     text = F.coalesce("text", F.lit(""))
-    known = [_spans(text, kind, number, *form) for number, (kind, form) in enumerate(FORMS.items())]
+    long_enough = lambda least: lambda match: F.length(match) >= least
+    known = [
+        _spans(text, kind, number, pattern, group, long_enough(least))
+        for number, (kind, (pattern, group, least)) in enumerate(FORMS.items())
+    ]
     table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in ratios.flat)), ",").cast("array<float>")
 
     def ratio(token: Column) -> Column:
@@ -119,10 +129,9 @@ def find_secrets(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
         return F.aggregate(scores, F.lit(0.0), lambda n, one: n + one) / (F.length(token) - 1)
 
     def is_new(span: Column) -> Column:
-        overlaps = F.exists("base_spans", lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-        return ~overlaps & (ratio(F.substring(text, span["start"] + 1, span["end"] - span["start"])) >= LEAST_RATIO)
+        return ~F.exists("base_spans", lambda s: (s["start"] <= span["start"]) & (span["end"] <= s["end"]))
 
-    tokens = _spans(text, RANDOM, len(FORMS), TOKEN, 0, 0)
+    tokens = _spans(text, RANDOM, len(FORMS), TOKEN, 0, lambda token: ratio(token) >= LEAST_RATIO)
     return (
         documents.withColumn("base_spans", F.array_sort(F.concat(*known)))
         .withColumn("all_spans", tokens)
@@ -142,8 +151,8 @@ def redact_secrets(documents: DataFrame, ratios: np.ndarray, mark: str = "[secre
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
     redacted = F.when(F.size("all_spans") > 0, F.aggregate("all_spans", start, replace, rest)).otherwise(text)
-    columns = [redacted.alias("text") if name == "text" else F.col(f"`{name}`") for name in documents.columns]
-    return find_secrets(documents, ratios).select(*columns)
+    columns = [redacted.alias("text") if name == "text" else F.col(f"__row.`{name}`") for name in documents.columns]
+    return find_secrets(documents.select("text", F.struct(*documents.columns).alias("__row")), ratios).select(*columns)
 
 
 def run_document_secrets(spark: SparkSession, root: str) -> DataFrame:

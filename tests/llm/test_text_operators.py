@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from array import array
 from hashlib import sha256
 
@@ -143,7 +144,7 @@ def test_benchmark_passages_with_substitutions(spark):
     texts = [prose(80), f"{prose(50)} {' '.join(item).upper()}. {prose(50)}", " ".join(changed), " ".join(item[5:20]), short, None, ""]
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, short), (3, None)], "item_id long, text string")
     rows = decontamination.contaminated_documents(documents(spark, texts), benchmark).orderBy("doc_id").collect()
-    assert [tuple(row) for row in rows] == [(1, 1, 30, 30), (2, 1, 28, 30), (3, 1, 15, 30)]
+    assert [tuple(row) for row in rows] == [(1, 1, 30, 30), (2, 1, 28, 30), (3, 1, 15, 30), (4, 2, 5, 5)]
     assert decontamination.contaminated_documents(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
@@ -158,6 +159,32 @@ def test_secrets_are_found_and_masked(spark, odd_documents):
     masked = secrets.redact_secrets(docs, ratios).first().text
     assert masked == "é 🙂 [secret] then [secret] and an_ordinary_identifier_name token=short"
     assert secrets.redact_secrets(odd_documents, ratios).exceptAll(odd_documents).count() == 0
+    clashing = odd_documents.withColumnRenamed("score", "all_spans")
+    assert secrets.redact_secrets(clashing, ratios).exceptAll(clashing).count() == 0
+    joined = documents(spark, [f"key {'0a1b2c3d' * 4}-QzRt9xLpWkV7mB here"])  # an invented credential
+    assert secrets.redact_secrets(joined, ratios).first().text == "key [secret] here"
+
+
+def test_secrets_of_known_form_equal_those_of_plain_patterns(spark):
+    made_up = ["password", "Api_Key", "token", "=", ": ", '"', "'", "AKIA", "0123456789abcdef", "ABCDEFGH0123", "é🙂", " ", "\n", "x.y/z+_-", "AKIA0"]
+    texts = ["".join(RANDOM.choices(made_up, k=RANDOM.randint(0, 60))) for _ in range(400)] + ["password=0123456789ab " * 5000, None]
+    words = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    forms = [("assign", words, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+
+    def expected(text):
+        found = [
+            (m.start(), number, m.end(), kind)
+            for number, (kind, pattern, group, least) in enumerate(forms)
+            for m in re.finditer(pattern, text or "")
+            if len(m[group]) >= least
+        ]
+        return sorted(found)
+
+    none = np.zeros((secrets.CHARACTERS, secrets.CHARACTERS))
+    found = secrets.find_secrets(documents(spark, texts), none).select("doc_id", "base_spans", "all_spans").collect()
+    assert len(found) == len(texts)
+    for row in found:
+        assert [tuple(span) for span in row.base_spans] == expected(texts[row.doc_id]) and row.all_spans == row.base_spans
 
 
 def test_chats_of_all_layouts(spark):
