@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages that turn a crawl into training text.
 
-Each stage takes what the one before it kept and returns the columns of ``documents``; the last returns digests of the
-encoded documents. Stages are written as Parquet and read again, so that a failed stage can be repeated alone and a lost
+Each stage takes what the one before it kept and returns the columns of ``documents``; the last returns the token ids of
+each document. Documents without text or letters go with the first stage. Rows that are repeated as a whole stay together:
+all of them are kept or none. Empty tables give empty results. Stages are written as Parquet and read again, so that a failed stage can be repeated alone and a lost
 executor costs no more than its own tasks.
 """
 
@@ -42,8 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text and decode it again; returns the number of ids and digests of both."""
-    return pieces.piece_digests(docs, tokenizer_path("piece_bpe_32k.model"))
+    """The token ids of every text, their number, and digests of them and of the text that they decode to."""
+    return pieces.piece_digests(docs, tokenizer_path("piece_bpe_32k.model"), keep_ids=True)
 
 
 STAGES = [

@@ -109,22 +109,25 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     return encoded.withColumn("decoded", decoded(F.col("ids")))
 
 
-def piece_digests(documents: DataFrame, model_file: str) -> DataFrame:
-    """Per document the number of ids and digests of the ids and of the text decoded from them.
+def piece_digests(documents: DataFrame, model_file: str, *, keep_ids: bool = False) -> DataFrame:
+    """Per document the number of ids and digests of the ids and of the text decoded from them; with ``keep_ids`` also the ``ids``.
 
-    Both steps run in one pass, so the ids never leave the task. A null text counts as empty and
+    Both steps run in one pass. A null text counts as empty and
     gives the begin and end ids alone; repeated rows give repeated results.
     """
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    names = ["n_tokens", "ids_sha256", "decoded_sha256", "ids"][: 4 if keep_ids else 3]
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids)
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = piece_encoder(model_file)
         for texts in batches:
-            rows = (
-                (len(ids) // 4, sha256(ids).hexdigest(), sha256(encoder.decode(array("I", ids)).encode()).hexdigest())
-                for ids in encoder.encode(texts)
-            )
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            rows = []
+            for ids in encoder.encode(texts):
+                decoded = encoder.decode(array("I", ids)).encode()
+                row = len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded).hexdigest(), np.frombuffer(ids, dtype="<i4")
+                rows.append(row[: len(names)])
+            yield pd.DataFrame(rows, columns=names)
 
     return documents.select("doc_id", digests(F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
 
