@@ -7,10 +7,9 @@ splitting a large group over many tasks. Within each range partition rows are so
 numbered by ``monotonically_increasing_id`` (partition index in the upper bits, position in
 the lower ones). The numbered rows are checkpointed once to the shared checkpoint folder:
 range bounds come from a sample seeded per evaluation, so every later use must read the same
-materialised rows, and the checkpoint also survives the loss of any executor. A small table with one row per (range partition, group) then gives each
-group's running count before that partition, and every row's ordinal is that base plus its
-position. The small table is checkpointed as well and broadcast only
-when its row count is under a limit; otherwise it is joined with a shuffle.
+materialised rows, and the checkpoint also survives the loss of any executor. A small table with one row per
+(range partition, group) then gives each group's running count before that partition, and every row's ordinal is that
+base plus its position. The small table is checkpointed as well; Spark chooses how to join it.
 
 Order keys should be unique within a group; rows with equal keys get distinct ordinals in
 an arbitrary order.
