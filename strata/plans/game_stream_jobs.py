@@ -20,6 +20,7 @@ from strata.streaming.game_stream import (
     reject_table,
     run_stream,
 )
+from strata.streaming.resends import SendTable
 from strata.streaming.state import KeyedTable
 from strata.tables import read_table, table_path
 from strata.workspace import fresh_folder, is_directory
@@ -100,7 +101,7 @@ def hours_table(path: str) -> KeyedTable:
     return KeyedTable(path, ["hour_start", "game_category"], game_feed.category_hours)
 
 
-def _kept_up_to_date(spark: SparkSession, root: str, table: KeyedTable) -> DataFrame:
+def _kept_up_to_date(spark: SparkSession, root: str, table: KeyedTable | SendTable) -> DataFrame:
     table.update(spark, message_topic(spark, root))
     return table.read(spark, read_table(spark, root, "game_messages"))
 
@@ -113,6 +114,10 @@ def run_category_hourly_agg(spark: SparkSession, root: str) -> DataFrame:
     return _kept_up_to_date(spark, root, hours_table(fresh_folder(spark, "hours")))
 
 
+def run_topic_without_resends(spark: SparkSession, root: str) -> DataFrame:
+    return _kept_up_to_date(spark, root, SendTable(fresh_folder(spark, "sends")))
+
+
 def publish_catalog_file(spark: SparkSession, path: str, cycles: int = 1) -> DataFrame:
     """Publish the messages of a catalog CSV file to a fresh file topic and return them; without its header it fails."""
     messages = game_feed.catalog_messages(game_feed.catalog_from_csv(spark, path), cycles=cycles)
@@ -140,6 +145,15 @@ MESSAGE_SOURCE_SCAN_SQL = """
 SELECT DISTINCT "key", "value", topic, "partition", "offset", "timestamp", "timestampType" FROM game_messages
 """
 
+TOPIC_WITHOUT_RESENDS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM game_messages),
+s AS (SELECT *, "key" IS NULL OR "value" IS NULL
+        OR coalesce("offset" - lag("offset") OVER (PARTITION BY topic, "partition", "key", "value" ORDER BY "offset") > 100, true) AS begins FROM m),
+c AS (SELECT *, sum(begins::INT) OVER (PARTITION BY topic, "partition", "key", "value" ORDER BY "offset") AS send FROM s)
+SELECT "partition" AS kafka_partition, min("offset") AS kafka_offset, "key", "value", arg_min("timestamp", "offset") AS "timestamp",
+  count(*) AS copies FROM c GROUP BY topic, "partition", "key", "value", send
+"""
+
 DETAIL_SURROGATE_IDS_SQL = (
     "WITH " + game_feed.DETAIL_CTE
     + " SELECT kafka_partition, kafka_offset, (CAST(kafka_partition AS BIGINT) << 48) | kafka_offset AS id FROM detail"

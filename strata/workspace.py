@@ -75,3 +75,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a directory (and its parents) on its file system."""
     p, fs = _fs_path(spark, path)
     fs.mkdirs(p)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of a table's first partition column, taken from the names of its folders; none if there is no table."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
