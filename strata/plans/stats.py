@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.linear_fit import linear_fit
 from strata.operators.moments import (
     PARTIAL_COLUMNS,
     STATE_COLUMNS,
@@ -120,6 +121,11 @@ def stats_parallel_check(values: DataFrame, worker_counts: list[int] | None = No
     return result
 
 
+def run_series_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The straight line through each series, and how much of its variance the line explains."""
+    return linear_fit(read_table(spark, root, "int_values"), "pos", "value", ["series_id"])
+
+
 def run_median_times(timing: DataFrame) -> DataFrame:
     """Median wall time of the repeats of each (sweep, size, parallelism); NULL times skipped.
 
