@@ -53,6 +53,15 @@ def lenient_double(c) -> Column:
     )
 
 
+def reformatted_number(c) -> Column:
+    """Text of a number without a percent sign at its end, and with a point for its only comma.
+
+    ``96,5``, ``96.5%`` and `` 96,5 % `` all give ``96.5``. Text with a point keeps its commas, as in ``1,096.5``.
+    """
+    bare = F.regexp_replace(strip_space(c), r"(?U)\s*%\z", "")
+    return F.when(bare.rlike(r"^[^,.]*,[^,.]*\z"), F.replace(bare, F.lit(","), F.lit("."))).otherwise(bare)
+
+
 def lenient_int(c) -> Column:
     """Text to int without failing: an integer, or an integer with a fraction that is dropped.
 

@@ -384,6 +384,17 @@ REJECTS_SQL = (
     "WHERE casino IS NULL OR rtp_d IS NULL OR rtp_d < 96.0 OR game_category IS NULL"
 )
 
+_BARE_RTP = f"regexp_replace({_sql_strip('rtp')}, '{_SQL_SPACE}*%$', '')"
+
+REJECT_REPLAY_SQL = (
+    "WITH " + TYPED_CTE + f", b AS (SELECT * REPLACE ({_BARE_RTP} AS rtp) FROM y WHERE casino IS NOT NULL AND rtp_d IS NULL), "
+    "c AS (SELECT * REPLACE (CASE WHEN regexp_full_match(rtp, '[^,.]*,[^,.]*') THEN replace(rtp, ',', '.') ELSE rtp END AS rtp) FROM b), "
+    f"r AS (SELECT * REPLACE ({_sql_double('rtp')} AS rtp) FROM c) "
+    "SELECT casino, game, provider, rtp, volatility, jackpot, game_type, game_category, min_bet_d AS min_bet, max_win_d AS max_win, "
+    "release_year_i AS release_year, mobile_b AS mobile_compatible, max_multiplier_d AS max_multiplier, "
+    + _sql_tier("rtp", "volatility") + " AS risk_tier, kafka_offset, kafka_partition FROM r WHERE rtp >= 96.0 AND game_category IS NOT NULL"
+)
+
 CURRENT_OFFERS_SQL = (
     "WITH " + TYPED_CTE + ", e AS (SELECT DISTINCT \"partition\" AS kafka_partition, \"offset\" AS kafka_offset, \"timestamp\" AS ts FROM game_messages), "
     "k AS (SELECT *, row_number() OVER (PARTITION BY casino, game ORDER BY ts DESC, kafka_partition DESC, kafka_offset DESC) AS place, "

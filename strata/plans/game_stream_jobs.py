@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import game_feed
+from strata.schemas import DETAIL_COLUMNS
 from strata.sources.messages import Topic, publish
 from strata.streaming.game_stream import (
     StreamSinks,
     category_batch_table,
     committed_offsets,
     detail_table,
+    recovered_rows,
     reject_table,
     run_stream,
 )
+from strata.streaming.recovery import recover_rejects
 from strata.streaming.resends import SendTable
 from strata.streaming.state import KeyedTable
 from strata.tables import read_table, table_path
@@ -91,6 +94,13 @@ def run_game_stream_rejects(spark: SparkSession, root: str) -> DataFrame:
     return reject_table(spark, ingest(spark, root))
 
 
+def run_reject_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The messages that come back from quarantine once their rtp is read in other formats too."""
+    sinks = ingest(spark, root)
+    recover_rejects(spark, sinks)
+    return recovered_rows(spark, sinks).select(*DETAIL_COLUMNS)
+
+
 def offers_table(path: str) -> KeyedTable:
     """What each casino offers now."""
     return KeyedTable(path, ["casino", "game"], game_feed.current_offers)
