@@ -1,5 +1,6 @@
 import datetime
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -232,3 +233,12 @@ def test_continuous_trigger_drains_topic(spark, messages):
     got = [tuple(r) for r in detail_table(spark, sinks).collect()]
     want = [tuple(r) for r in game_feed.detail_rows(messages).collect()]
     assert_rows_equal(got, want, DETAIL_COLUMNS)
+
+
+def test_decoding_is_short_enough_for_the_jvm_to_compile(spark):
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in MESSAGE_ENVELOPE if field.name != "value"]
+    rows = spark.range(2).select(F.concat(F.lit('{"rtp": '), "id", F.lit("}")).cast("binary").alias("value"), *columns)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    code = judged(rows)._jdf.queryExecution().explainString(mode)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
